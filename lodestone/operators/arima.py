@@ -1,0 +1,202 @@
+"""Seasonal ARIMA order selection and forecasting for one series (run per key).
+
+Used inside ``applyInPandas`` grouped by series key, so each task holds a
+single series and the series are fitted in parallel. Orders are chosen as in
+Hyndman and Khandakar (2008): differencing from unit-root and seasonal-
+strength tests, then a stepwise search over (p, q, P, Q) by AIC. Each
+candidate is fitted by conditional least squares with the Hannan-Rissanen
+two-stage regression (a long autoregression supplies the innovations that
+the moving-average terms regress on).
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+ADF_CRITICAL_5PCT = -2.86
+SEASONAL_STRENGTH_CUT = 0.64
+
+
+def adf_stat(y: np.ndarray, lags: int = 2) -> float:
+    """t statistic of rho in dy_t = c + rho·y_{t-1} + Σ b_i·dy_{t-i} + e."""
+    dy = np.diff(y)
+    if len(dy) <= lags + 3:
+        return -np.inf
+    rows = len(dy) - lags
+    x = [np.ones(rows), y[lags:-1]]
+    for i in range(1, lags + 1):
+        x.append(dy[lags - i:-i])
+    x = np.column_stack(x)
+    target = dy[lags:]
+    beta, *_ = np.linalg.lstsq(x, target, rcond=None)
+    resid = target - x @ beta
+    dof = max(rows - x.shape[1], 1)
+    s2 = resid @ resid / dof
+    try:
+        cov = s2 * np.linalg.inv(x.T @ x)
+    except np.linalg.LinAlgError:
+        return -np.inf
+    se = math.sqrt(max(cov[1, 1], 1e-300))
+    return float(beta[1] / se)
+
+
+def n_diffs(y: np.ndarray, max_d: int = 2) -> int:
+    d = 0
+    while d < max_d and adf_stat(y) > ADF_CRITICAL_5PCT:
+        y = np.diff(y)
+        d += 1
+    return d
+
+
+def seasonal_strength(y: np.ndarray, m: int) -> float:
+    """max(0, 1 - var(remainder) / var(seasonal + remainder)) from a moving-average split."""
+    if len(y) < 3 * m:
+        return 0.0
+    kernel = np.r_[0.5, np.ones(m - 1), 0.5] / m if m % 2 == 0 else np.ones(m) / m
+    trend = np.convolve(y, kernel, mode="same")
+    h = len(kernel) // 2
+    detr = (y - trend)[h:-h]
+    phase = np.arange(h, len(y) - h) % m
+    means = np.array([detr[phase == k].mean() for k in range(m)])
+    seas = means[phase] - means.mean()
+    rem = detr - seas
+    denom = np.var(seas + rem)
+    return 0.0 if denom <= 0 else max(0.0, 1 - np.var(rem) / denom)
+
+
+def difference(y: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
+    w = y.astype(float)
+    for _ in range(D):
+        w = w[m:] - w[:-m]
+    for _ in range(d):
+        w = np.diff(w)
+    return w
+
+
+@dataclass
+class ArimaFit:
+    order: tuple[int, int, int, int, int, int]
+    m: int
+    coef: np.ndarray
+    sigma2: float
+    aic: float
+    long_ar: np.ndarray
+    lags_ar: list[int]
+    lags_ma: list[int]
+
+
+def _lags(p: int, P: int, m: int) -> list[int]:
+    out = list(range(1, p + 1)) + [m * k for k in range(1, P + 1)]
+    return sorted(set(out))
+
+
+def fit_css(y: np.ndarray, p: int, d: int, q: int, P: int, D: int, Q: int, m: int
+            ) -> ArimaFit | None:
+    w = difference(y, d, D, m)
+    lag_ar, lag_ma = _lags(p, P, m), _lags(q, Q, m)
+    long_order = min(max(lag_ar + lag_ma + [m + 1]) + 2, max(len(w) // 4, 1))
+    if len(w) < long_order + 10:
+        return None
+    # Stage 1: long autoregression for the innovations.
+    xl = np.column_stack([w[long_order - i:len(w) - i] for i in range(1, long_order + 1)])
+    phi, *_ = np.linalg.lstsq(xl, w[long_order:], rcond=None)
+    e = np.zeros(len(w))
+    e[long_order:] = w[long_order:] - xl @ phi
+    # Stage 2: regression on lagged values and lagged innovations.
+    start = long_order + max(lag_ar + lag_ma + [0])
+    if len(w) - start < len(lag_ar) + len(lag_ma) + 5:
+        return None
+    cols = [w[start - L:len(w) - L] for L in lag_ar] + [e[start - L:len(w) - L] for L in lag_ma]
+    target = w[start:]
+    if cols:
+        x = np.column_stack(cols)
+        coef, *_ = np.linalg.lstsq(x, target, rcond=None)
+        resid = target - x @ coef
+    else:
+        coef = np.zeros(0)
+        resid = target
+    n = len(target)
+    sigma2 = float(resid @ resid / n)
+    if sigma2 <= 0:
+        return None
+    aic = n * math.log(sigma2) + 2 * (len(coef) + 1)
+    return ArimaFit((p, d, q, P, D, Q), m, coef, sigma2, aic, phi, lag_ar, lag_ma)
+
+
+def forecast(fit: ArimaFit, y: np.ndarray, steps: int) -> np.ndarray:
+    """Recursive forecasts with future innovations at zero, then undifferencing."""
+    p, d, q, P, D, Q = fit.order
+    m = fit.m
+    w = list(difference(y, d, D, m))
+    k = len(fit.long_ar)
+    e = [0.0] * len(w)
+    for t in range(k, len(w)):
+        e[t] = w[t] - sum(fit.long_ar[i] * w[t - 1 - i] for i in range(k))
+    na = len(fit.lags_ar)
+    for _ in range(steps):
+        t = len(w)
+        val = 0.0
+        for j, L in enumerate(fit.lags_ar):
+            val += fit.coef[j] * w[t - L]
+        for j, L in enumerate(fit.lags_ma):
+            val += fit.coef[na + j] * e[t - L]
+        w.append(val)
+        e.append(0.0)
+    fw = np.array(w[-steps:])
+    # Undo regular differences, then seasonal ones, using the history's tail.
+    levels = [y.astype(float)]
+    for _ in range(D):
+        levels.append(levels[-1][m:] - levels[-1][:-m])
+    for _ in range(d):
+        levels.append(np.diff(levels[-1]))
+    out = fw
+    for i in range(d):
+        base = levels[-(i + 2)]
+        out = base[-1] + np.cumsum(out)
+    for i in range(D):
+        base = levels[-(d + i + 2)] if d + i + 2 <= len(levels) else levels[0]
+        hist = list(base[-m:])
+        res = []
+        for j, v in enumerate(out):
+            val = v + hist[j] if j < m else v + res[j - m]
+            res.append(val)
+        out = np.array(res)
+    return out
+
+
+def auto_arima(y: np.ndarray, m: int, max_p: int = 3, max_q: int = 3, max_P: int = 1,
+               max_Q: int = 1) -> ArimaFit | None:
+    """Stepwise search over (p, q, P, Q) for the lowest AIC, with d and D fixed by tests."""
+    D = 1 if seasonal_strength(y, m) > SEASONAL_STRENGTH_CUT else 0
+    d = n_diffs(difference(y, 0, D, m), 2 if D == 0 else 1)
+    cache: dict[tuple, ArimaFit | None] = {}
+
+    def get(p: int, q: int, P: int, Q: int) -> ArimaFit | None:
+        key = (p, q, P, Q)
+        if key not in cache:
+            cache[key] = fit_css(y, p, d, q, P, D, Q, m)
+        return cache[key]
+
+    starts = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
+    fits = [(f.aic, k) for k in starts if (f := get(*k)) is not None]
+    if not fits:
+        return None
+    best_aic, best = min(fits)
+    improved = True
+    while improved:
+        improved = False
+        p, q, P, Q = best
+        moves = [(p + a, q + b, P + c, Q + e) for a, b, c, e in (
+            (1, 0, 0, 0), (-1, 0, 0, 0), (0, 1, 0, 0), (0, -1, 0, 0), (1, 1, 0, 0),
+            (-1, -1, 0, 0), (0, 0, 1, 0), (0, 0, -1, 0), (0, 0, 0, 1), (0, 0, 0, -1))]
+        for cand in moves:
+            if not (0 <= cand[0] <= max_p and 0 <= cand[1] <= max_q and
+                    0 <= cand[2] <= max_P and 0 <= cand[3] <= max_Q):
+                continue
+            f = get(*cand)
+            if f is not None and f.aic < best_aic - 1e-9:
+                best_aic, best, improved = f.aic, cand, True
+    return get(*best)
