@@ -267,7 +267,8 @@ def equal_bin(v: Column, lo: float, hi: float, bins: int) -> Column:
     if hi == lo:
         return F.when(v.isNotNull(), F.lit(1))
     raw = F.floor((v - F.lit(float(lo))) / F.lit(float(hi - lo)) * F.lit(bins)) + 1
-    return F.least(raw, F.lit(bins)).cast("int")
+    # ``least`` skips nulls, so a missing value must be kept out explicitly.
+    return F.when(v.isNotNull(), F.least(raw, F.lit(bins)).cast("int"))
 
 
 def scatter_grid(df: DataFrame, x: str, y: str, by: Sequence[str], bins: int = 20) -> DataFrame:

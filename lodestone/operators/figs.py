@@ -104,7 +104,7 @@ def _bin(x: Column, thr: list[float]) -> Column:
 
 
 def grow_jointly(df: DataFrame, features: Sequence[str], label: str, max_rules: int,
-                 folds: int, fold_col: str, classify: bool = False
+                 folds: int, fold_col: str, classify: bool = False, max_trees: int | None = None
                  ) -> tuple[list[SumOfTrees], list[list[dict]]]:
     """Grow model 0 on all rows and model m on rows with fold != m (m = 1..folds).
 
@@ -131,9 +131,10 @@ def grow_jointly(df: DataFrame, features: Sequence[str], label: str, max_rules:
                 entries.append(F.struct(F.lit(m).alias("m"), F.lit(t).alias("t"),
                                         model.leaf_index(t).alias("l"), r.alias("r"),
                                         F.col("_bins").alias("bins"), trains.alias("use")))
-            entries.append(F.struct(F.lit(m).alias("m"), F.lit(len(model.trees)).alias("t"),
-                                    F.lit(0).alias("l"), (F.col("_y") - total).alias("r"),
-                                    F.col("_bins").alias("bins"), trains.alias("use")))
+            if max_trees is None or len(model.trees) < max_trees:
+                entries.append(F.struct(F.lit(m).alias("m"), F.lit(len(model.trees)).alias("t"),
+                                        F.lit(0).alias("l"), (F.col("_y") - total).alias("r"),
+                                        F.col("_bins").alias("bins"), trains.alias("use")))
             if m > 0:
                 held = F.col("_fold") == F.lit(m)
                 err = F.col("_y") - total
