@@ -224,33 +224,73 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 2
 
 
 # ----------------------------------------------------------------- relationships
+def _pairwise_moments(k: int):
+    """mapInPandas body: per-partition centred co-moments of every column pair."""
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        parts = [b for b in batches]
+        if not parts:
+            return
+        x = pd.concat(parts, ignore_index=True).to_numpy(dtype=float)
+        m = ~np.isnan(x)
+        rows = []
+        for i in range(k):
+            for j in range(i, k):
+                both = m[:, i] & m[:, j]
+                n = int(both.sum())
+                if n == 0:
+                    continue
+                a, b = x[both, i], x[both, j]
+                ma, mb = a.mean(), b.mean()
+                da, db = a - ma, b - mb
+                rows.append((i, j, n, ma, mb, float(da @ da), float(db @ db), float(da @ db)))
+        yield pd.DataFrame(rows, columns=["i", "j", "n", "ma", "mb", "saa", "sbb", "sab"])
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation and pair count for every ordered pair, over pairwise-complete rows.
 
-    One aggregate computes the co-moments of every unordered pair; a constant
-    column or fewer than two rows gives null instead of a division error.
+    Each partition computes centred co-moments of every column pair with
+    NumPy; the partials (one row per pair and partition) are merged with
+    Chan's parallel update, which stays exact for constant columns. A
+    constant column or fewer than two rows gives null.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_sxy(y, x).alias(f"sxy{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
-                 F.regr_syy(y, x).alias(f"syy{i}"), F.regr_count(y, x).alias(f"n{i}")]
-    m = df.agg(*aggs)
-    items = []
-    for i, (a, b) in enumerate(pairs):
-        sxy, sxx, syy, n = (F.col(f"{k}{i}") for k in ("sxy", "sxx", "syy", "n"))
-        ok = (sxx > 0) & (syy > 0) & (n >= 2)
-        if a == b:
-            corr = F.when(ok, F.lit(1.0))
-        else:
-            corr = F.when(ok, F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
-        items.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                              corr.alias("corr"), n.alias("n")))
-        if a != b:
-            items.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                  corr.alias("corr"), n.alias("n")))
-    return m.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+    k = len(cols)
+    data = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    parts = data.mapInPandas(_pairwise_moments(k), schema="i int, j int, n long, ma double, "
+                                                          "mb double, saa double, sbb double, sab double")
+    merged: dict[tuple[int, int], list[float]] = {}
+    for r in parts.collect():
+        key = (r["i"], r["j"])
+        cur = merged.get(key)
+        new = [r["n"], r["ma"], r["mb"], r["saa"], r["sbb"], r["sab"]]
+        if cur is None:
+            merged[key] = new
+            continue
+        n1, ma1, mb1, saa1, sbb1, sab1 = cur
+        n2, ma2, mb2, saa2, sbb2, sab2 = new
+        n = n1 + n2
+        da, db = ma2 - ma1, mb2 - mb1
+        merged[key] = [n, ma1 + da * n2 / n, mb1 + db * n2 / n,
+                       saa1 + saa2 + da * da * n1 * n2 / n, sbb1 + sbb2 + db * db * n1 * n2 / n,
+                       sab1 + sab2 + da * db * n1 * n2 / n]
+    rows = []
+    for i in range(k):
+        for j in range(k):
+            n, ma, mb, saa, sbb, sab = merged.get((min(i, j), max(i, j)), [0, 0, 0, 0, 0, 0])
+            if i > j:
+                saa, sbb, ma, mb = sbb, saa, mb, ma
+            # Rounding of partition means can leave a constant column a tiny spread.
+            flat_a = saa <= 1e-20 * n * (1 + ma * ma)
+            flat_b = sbb <= 1e-20 * n * (1 + mb * mb)
+            corr = None
+            if n >= 2 and not flat_a and not flat_b:
+                corr = 1.0 if i == j else max(-1.0, min(1.0, sab / math.sqrt(saa * sbb)))
+            rows.append((cols[i], cols[j], corr, int(n)))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double, n bigint")
 
 
 def global_bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:

@@ -103,55 +103,109 @@ def _bin(x: Column, thr: list[float]) -> Column:
     return F.size(F.filter(arr, lambda t: t < x))
 
 
+def _leaf_masks(tree: list[Leaf], bins, thr: list[list[float]]):
+    """Leaf index of every row from its bins (conditions compare bins with threshold ranks)."""
+    import numpy as np
+
+    idx = np.zeros(bins.shape[0], dtype=np.int64)
+    for i, leaf in enumerate(tree):
+        mask = np.ones(bins.shape[0], dtype=bool)
+        for f, cut, left in leaf.conds:
+            j = thr[f].index(cut)
+            mask &= (bins[:, f] <= j) if left else (bins[:, f] > j)
+        idx[mask] = i
+    return idx
+
+
+def _step_stats(models: list[SumOfTrees], thr: list[list[float]], n_feat: int, classify: bool,
+                max_trees: int | None):
+    """mapInPandas body: per-partition split statistics for every model, tree, leaf and bin."""
+    import numpy as np
+    import pandas as pd
+
+    nb = [len(t) + 1 for t in thr]
+
+    def run(batches):
+        frames = [b for b in batches]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        bins = pdf[[f"_b{i}" for i in range(n_feat)]].to_numpy(dtype=np.int64)
+        y = pdf["_y"].to_numpy(dtype=float)
+        fold = pdf["_fold"].to_numpy()
+        out = []
+        for m, model in enumerate(models):
+            train = np.ones(len(y), dtype=bool) if m == 0 else fold != m
+            leaves = [_leaf_masks(tree, bins, thr) for tree in model.trees]
+            values = [np.array([lf.value for lf in tree])[li] for tree, li in zip(model.trees, leaves)]
+            total = np.sum(values, axis=0) if values else np.zeros(len(y))
+            slots = list(range(len(model.trees)))
+            if max_trees is None or len(model.trees) < max_trees:
+                slots.append(len(model.trees))
+            for t in slots:
+                if t < len(model.trees):
+                    r = y - (total - values[t])
+                    li = leaves[t]
+                    n_leaves = len(model.trees[t])
+                else:
+                    r = y - total
+                    li = np.zeros(len(y), dtype=np.int64)
+                    n_leaves = 1
+                rt, lt, bt = r[train], li[train], bins[train]
+                for f in range(n_feat):
+                    key = lt * nb[f] + bt[:, f]
+                    size = n_leaves * nb[f]
+                    cnt = np.bincount(key, minlength=size)
+                    sm = np.bincount(key, weights=rt, minlength=size)
+                    sq = np.bincount(key, weights=rt * rt, minlength=size)
+                    k = np.nonzero(cnt)[0]
+                    out.append(pd.DataFrame({
+                        "m": m, "t": t, "l": k // nb[f], "f": f, "b": k % nb[f], "n": cnt[k],
+                        "s": sm[k], "ss": sq[k]}))
+            if m > 0:
+                held = fold == m
+                err = (y - total)[held]
+                if classify:
+                    code = (total[held] > 0.5).astype(int) + 2 * y[held].astype(int)
+                else:
+                    code = np.zeros(len(err), dtype=int)
+                for c in np.unique(code):
+                    e = err[code == c]
+                    out.append(pd.DataFrame({"m": [m], "t": [-1], "l": [0], "f": [-1], "b": [int(c)],
+                                             "n": [len(e)], "s": [e.sum()], "ss": [e @ e]}))
+        if out:
+            frame = pd.concat(out, ignore_index=True)
+            yield frame.astype({"m": "int32", "t": "int32", "l": "int32", "f": "int32",
+                                "b": "int32", "n": "int64", "s": "float64", "ss": "float64"})
+    return run
+
+
 def grow_jointly(df: DataFrame, features: Sequence[str], label: str, max_rules: int,
                  folds: int, fold_col: str, classify: bool = False, max_trees: int | None = None
                  ) -> tuple[list[SumOfTrees], list[list[dict]]]:
     """Grow model 0 on all rows and model m on rows with fold != m (m = 1..folds).
 
     Returns the models and, per fold model, held-out statistics after each
-    rule count 0..max_rules (sse and n; tp, fp, fn for classifiers).
+    rule count 0..max_rules (sse and n; tp, fp, fn for classifiers). Rows are
+    binned once and kept; every step is one pass over them that returns
+    bin totals only.
     """
     feats = list(features)
     thr = thresholds(df, feats)
-    data = df.select(*[F.col(f).cast("double").alias(f) for f in feats],
+    data = df.select(*[_bin(F.col(f).cast("double"), thr[i]).alias(f"_b{i}")
+                       for i, f in enumerate(feats)],
                      F.col(label).cast("double").alias("_y"), F.col(fold_col).alias("_fold"))
-    bins = F.array(*[F.struct(F.lit(i).alias("f"), _bin(F.col(f), thr[i]).alias("b"))
-                     for i, f in enumerate(feats)])
-    data = data.withColumn("_bins", bins).cache()
+    data = data.persist()
     n_models = folds + 1
     models = [SumOfTrees(feats) for _ in range(n_models)]
     history: list[list[dict]] = [[] for _ in range(n_models)]
+    schema = "m int, t int, l int, f int, b int, n long, s double, ss double"
     for _step in range(max_rules + 1):
-        entries = []
-        for m, model in enumerate(models):
-            trains = F.lit(True) if m == 0 else (F.col("_fold") != F.lit(m))
-            total = model.predict()
-            for t in range(len(model.trees)):
-                r = F.col("_y") - (total - model.tree_value(t))
-                entries.append(F.struct(F.lit(m).alias("m"), F.lit(t).alias("t"),
-                                        model.leaf_index(t).alias("l"), r.alias("r"),
-                                        F.col("_bins").alias("bins"), trains.alias("use")))
-            if max_trees is None or len(model.trees) < max_trees:
-                entries.append(F.struct(F.lit(m).alias("m"), F.lit(len(model.trees)).alias("t"),
-                                        F.lit(0).alias("l"), (F.col("_y") - total).alias("r"),
-                                        F.col("_bins").alias("bins"), trains.alias("use")))
-            if m > 0:
-                held = F.col("_fold") == F.lit(m)
-                err = F.col("_y") - total
-                code = F.lit(0)
-                if classify:
-                    pred = (total > 0.5).cast("int")
-                    code = pred + 2 * F.col("_y").cast("int")
-                entries.append(F.struct(
-                    F.lit(m).alias("m"), F.lit(-1).alias("t"), F.lit(0).alias("l"),
-                    err.alias("r"),
-                    F.array(F.struct(F.lit(-1).alias("f"), code.alias("b"))).alias("bins"),
-                    held.alias("use")))
-        tall = data.select(F.explode(F.filter(F.array(*entries), lambda e: e["use"])).alias("e"))
-        tall = tall.select("e.m", "e.t", "e.l", "e.r", F.explode("e.bins").alias("fb"))
-        stats = (tall.groupBy("m", "t", "l", F.col("fb.f").alias("f"), F.col("fb.b").alias("b"))
-                     .agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s"),
-                          F.sum(F.col("r") * F.col("r")).alias("ss"))).collect()
+        partial = data.mapInPandas(_step_stats(models, thr, len(feats), classify, max_trees),
+                                   schema=schema)
+        stats = (partial.groupBy("m", "t", "l", "f", "b")
+                        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
+                             F.sum("ss").alias("ss")).collect())
         by_model: dict[int, list] = {}
         for row in stats:
             by_model.setdefault(row["m"], []).append(row)

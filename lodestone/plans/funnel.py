@@ -303,11 +303,15 @@ def inquiry_approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct guests per listing (HyperLogLog++, 1% target error)."""
+    """Approximate distinct guests per listing (HyperLogLog++, 2% target error).
+
+    Small counts are nearly exact in the sketch's sparse range, and each
+    group's buffer stays a few kilobytes however many rows the listing has.
+    """
     inq = load(spark, data_dir, "inquiries").filter(F.col("id_listing_anon").isNotNull())
     agg = inq.groupBy("id_listing_anon").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("id_guest_anon", rsd=0.01).alias("_approx"))
+        F.approx_count_distinct("id_guest_anon", rsd=0.02).alias("_approx"))
     return agg.select("id_listing_anon", "n_rows",
                       F.least(F.col("_approx"), F.col("n_rows")).alias("approx_guests"))
 
