@@ -238,7 +238,7 @@ def _glm_parts(family: str, eta: Column, y: Column, alpha: float) -> dict[str, C
 
 
 def fit_glm(df: DataFrame, features: Sequence[str] | Features, label: str, family: str,
-            alpha: float = 1.0, max_iter: int = 100, tol: float = 1e-10) -> GlmFit | None:
+            alpha: float = 1.0, max_iter: int = 100, tol: float = 1e-9) -> GlmFit | None:
     """Maximum-likelihood GLM (log link, or logit for binomial) with intercept, by IRLS.
 
     Each iteration is one aggregate over the rows; the coefficients are the
