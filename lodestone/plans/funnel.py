@@ -45,13 +45,23 @@ CLEANED_COLUMNS = [
 ]
 
 
+def unique_listings(listings: DataFrame) -> DataFrame:
+    """Listings without repeated rows.
+
+    Rows that share a listing id are whole copies, so deduplicating on the
+    id alone removes exactly the repeated rows, and hash-partitions the
+    listings by the join key for a sort-merge join to reuse.
+    """
+    return listings.dropDuplicates(["id_listing_anon"])
+
+
 def joined_inquiries(inquiries: DataFrame, listings: DataFrame, guests: DataFrame) -> DataFrame:
     """Inquiries joined to deduplicated listings and guests, with funnel flags and durations.
 
     Nothing is removed or imputed yet: this is the table the stay rules and
     the lead-time inspection look at.
     """
-    j = (inquiries.join(listings.dropDuplicates(), "id_listing_anon")
+    j = (inquiries.join(unique_listings(listings), "id_listing_anon")
                   .join(guests.dropDuplicates(), "id_guest_anon"))
     j = funnel_flags(j, "ts_reply_at_first", "ts_accepted_at_first", "ts_booking_at")
     j = j.withColumns({
@@ -173,7 +183,7 @@ def join_pair_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def guest_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How inquiries joined to listings match deduplicated guests."""
     inquiries, listings, guests = _tables(spark, data_dir)
-    left = inquiries.join(listings.dropDuplicates(), "id_listing_anon").select("id_guest_anon")
+    left = inquiries.join(unique_listings(listings), "id_listing_anon").select("id_guest_anon")
     return join_pair_audit(left, guests.dropDuplicates().select("id_guest_anon"), "id_guest_anon")
 
 
