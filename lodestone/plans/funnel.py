@@ -22,6 +22,7 @@ from lodestone.operators.aggregate import (conversion_by_segment, conversion_lon
                                            share_of_total, unpivot_columns, value_counts)
 from lodestone.operators.clean import funnel_flags, label_by_rules, violation_flag
 from lodestone.operators.explore import date_histogram, histogram, region_classes
+from lodestone.operators.quantiles import quantile_columns
 from lodestone.operators.relational import outer_join, top_k
 from lodestone.session import run_dir
 from lodestone.sources.files import read_csv, write_csv
@@ -346,3 +347,32 @@ def cleaned_inquiry_csv_export(spark: SparkSession, data_dir: str, out_path: str
     back = export_round_trip(src, path)
     return back.select("id_guest_anon", "id_listing_anon", "ts_interaction_first", "booked",
                        "los", "m2book", "listing_neighborhood")
+
+
+# ------------------------------------------------------------------ response speed
+REPLY_PROBS = [0.25, 0.5, 0.75, 0.9]
+
+
+def host_reply_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast hosts first reply, per channel and guest stage, and how replies relate to bookings.
+
+    Minutes to the first reply are exact interpolated quantiles over the
+    cleaned inquiries that got a reply; booking shares are split by whether
+    a reply came at all.
+    """
+    df = cleaned(spark, data_dir).withColumn(
+        "reply_minutes", minutes_between("ts_interaction_first", "ts_reply_at_first"))
+    by = ["contact_channel_first", "guest_user_stage_first"]
+    counts = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_inquiries"),
+        F.count_if(F.col("host_responded")).alias("n_replied"),
+        F.try_divide(F.count_if(F.col("host_responded") & F.col("booked")).cast("double"),
+                     F.count_if(F.col("host_responded")).cast("double")).alias("book_share_replied"),
+        F.try_divide(F.count_if(~F.col("host_responded") & F.col("booked")).cast("double"),
+                     F.count_if(~F.col("host_responded")).cast("double")).alias("book_share_unreplied"))
+    qs = quantile_columns(df.filter(F.col("reply_minutes").isNotNull()), "reply_minutes",
+                          REPLY_PROBS, ["q25_minutes", "median_minutes", "q75_minutes",
+                                        "q90_minutes"], by).drop("n")
+    return counts.join(qs, by, "left").select(
+        *by, "n_inquiries", "n_replied", "q25_minutes", "median_minutes", "q75_minutes",
+        "q90_minutes", "book_share_replied", "book_share_unreplied")

@@ -215,3 +215,17 @@ SELECT g.bin,
        CAST(coalesce(c.n, 0) AS BIGINT) AS n
 FROM g CROSS JOIN b LEFT JOIN c ON g.bin = c.bin
 """
+
+HOST_REPLY_TIME_PROFILE_SQL = "WITH " + CLEANED_INQUIRIES_CTE + r""",
+r AS (SELECT *, (epoch_us(ts_reply_at_first) - epoch_us(ts_interaction_first)) / 60000000.0 AS m FROM c)
+SELECT contact_channel_first, guest_user_stage_first,
+       CAST(count(*) AS BIGINT) AS n_inquiries,
+       CAST(count(*) FILTER (WHERE host_responded) AS BIGINT) AS n_replied,
+       quantile_cont(m, 0.25) AS q25_minutes, quantile_cont(m, 0.5) AS median_minutes,
+       quantile_cont(m, 0.75) AS q75_minutes, quantile_cont(m, 0.9) AS q90_minutes,
+       CAST(count(*) FILTER (WHERE host_responded AND booked) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE host_responded), 0) AS book_share_replied,
+       CAST(count(*) FILTER (WHERE NOT host_responded AND booked) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE NOT host_responded), 0) AS book_share_unreplied
+FROM r GROUP BY contact_channel_first, guest_user_stage_first
+"""

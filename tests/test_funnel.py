@@ -25,6 +25,7 @@ CASES = [
     ("listing_top_reviews", funnel_sql.LISTING_TOP_REVIEWS_SQL),
     ("inquiry_table_profile", funnel_sql.INQUIRY_TABLE_PROFILE_SQL),
     ("inquiry_date_histogram", funnel_sql.INQUIRY_DATE_HISTOGRAM_SQL),
+    ("host_reply_time_profile", funnel_sql.HOST_REPLY_TIME_PROFILE_SQL),
 ]
 
 
