@@ -17,7 +17,7 @@ from lodestone.operators.explore import (box_stats, correlation_matrix, loess, m
                                          prob_grid, scatter_grid)
 from lodestone.operators.features import exact_split, indicator
 from lodestone.operators.metrics import regression_aggs
-from lodestone.operators.quantiles import quantiles
+from lodestone.operators.quantiles import quantile_columns, quantiles
 from lodestone.operators.windows import interpolate_linear
 from lodestone.session import run_dir
 from lodestone.sources.files import sql_query
@@ -192,3 +192,46 @@ def split_design(design: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 def rental_train_valid_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_design(rental_design_matrix(spark, data_dir)).select(
         "station_id", "date_time", "rented_bike_count", "split")
+
+
+# ------------------------------------------------------------------ weather day types
+TEMP_BANDS = [("below 0", None, 0.0), ("0 to 10", 0.0, 10.0), ("10 to 20", 10.0, 20.0),
+              ("20 and above", 20.0, None)]
+
+
+def temperature_band(c: F.Column) -> F.Column:
+    out = None
+    for label, lo, hi in TEMP_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (c >= lo)
+        if hi is not None:
+            cond = cond & (c < hi)
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out
+
+
+def rental_weather_day_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily station rentals by temperature band and whether it rained or snowed that day.
+
+    Only days on which every hour of the station was functioning count. Per
+    day type: number of station-days, mean and interpolated quartiles of the
+    daily total.
+    """
+    typed = prepared(spark, data_dir)
+    days = typed.groupBy("station_id", "date").agg(
+        F.sum("rented_bike_count").alias("total"), F.avg("temperature").alias("mean_temp"),
+        F.max((F.col("rainfall") > 0).cast("int")).alias("_rain"),
+        F.max((F.col("snowfall") > 0).cast("int")).alias("_snow"),
+        F.count_if(F.col("functioning_day") == "No").alias("_off"))
+    days = days.filter((F.col("_off") == 0) & F.col("mean_temp").isNotNull()).select(
+        temperature_band(F.col("mean_temp")).alias("temp_band"),
+        (F.coalesce(F.col("_rain"), F.lit(0)) == 1).alias("rain"),
+        (F.coalesce(F.col("_snow"), F.lit(0)) == 1).alias("snow"), "total")
+    by = ["temp_band", "rain", "snow"]
+    stats = days.groupBy(*by).agg(F.count(F.lit(1)).alias("n_days"),
+                                  F.avg("total").alias("mean_total"))
+    qs = quantile_columns(days, "total", [0.25, 0.5, 0.75],
+                          ["q25_total", "median_total", "q75_total"], by).drop("n")
+    return stats.join(qs, by).select(*by, "n_days", "mean_total", "q25_total", "median_total",
+                                     "q75_total")

@@ -142,3 +142,18 @@ SELECT station_id, date_time, rented_bike_count, temperature, wind_speed, visabi
                              for h in range(1, 24)) + r"""
 FROM p WHERE functioning_day = 'Yes'
 """
+
+RENTAL_WEATHER_DAY_TYPES_SQL = "WITH " + TYPED_RENTALS_CTE + r""",
+d AS (SELECT station_id, date, sum(rented_bike_count) AS total, avg(temperature) AS t,
+             bool_or(rainfall > 0) AS rain, bool_or(snowfall > 0) AS snow,
+             count(*) FILTER (WHERE functioning_day = 'No') AS off
+      FROM p GROUP BY station_id, date),
+k AS (SELECT CASE WHEN t < 0 THEN 'below 0' WHEN t < 10 THEN '0 to 10' WHEN t < 20 THEN '10 to 20'
+                  ELSE '20 and above' END AS temp_band,
+             coalesce(rain, false) AS rain, coalesce(snow, false) AS snow, CAST(total AS DOUBLE) AS total
+      FROM d WHERE off = 0 AND t IS NOT NULL)
+SELECT temp_band, rain, snow, CAST(count(*) AS BIGINT) AS n_days, avg(total) AS mean_total,
+       quantile_cont(total, 0.25) AS q25_total, quantile_cont(total, 0.5) AS median_total,
+       quantile_cont(total, 0.75) AS q75_total
+FROM k GROUP BY temp_band, rain, snow
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("rental_outage_interpolation", rentals_sql.RENTAL_OUTAGE_INTERPOLATION_SQL),
     ("rental_baseline_metrics", rentals_sql.RENTAL_BASELINE_METRICS_SQL),
     ("rental_design_matrix", rentals_sql.RENTAL_DESIGN_MATRIX_SQL),
+    ("rental_weather_day_types", rentals_sql.RENTAL_WEATHER_DAY_TYPES_SQL),
 ]
 
 
