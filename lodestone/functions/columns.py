@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "col_of", "to_day", "days_between", "minutes_between", "weekday_monday0", "is_weekend",
     "combine_date_hour", "year_to_date", "first_token", "strip_chars", "replace_text",
-    "format_key", "ratio", "round_half_even", "clamp_min", "safe_div",
+    "format_key", "ratio", "round_half_even", "clamp_min", "safe_div", "calendar_fields",
 ]
 
 
@@ -107,3 +107,10 @@ def clamp_min(x: str | Column, floor: float = 0) -> Column:
     """Values below ``floor`` become ``floor``; nulls stay null."""
     c = col_of(x)
     return F.when(c < F.lit(floor), F.lit(floor)).otherwise(c)
+
+
+def calendar_fields(ts: str | Column) -> dict[str, Column]:
+    """year, day of week (Monday = 0) and weekend = "Yes" on Saturday and Sunday, else "No"."""
+    c = col_of(ts)
+    return {"year": F.year(c), "dayofweek": weekday_monday0(c),
+            "weekend": F.when(is_weekend(c), F.lit("Yes")).otherwise(F.lit("No"))}

@@ -42,6 +42,12 @@ def key_check(df: DataFrame, key: str) -> DataFrame:
              "repeated_ids").fillna({"rows": 0})
 
 
+def count_distinct(df: DataFrame, col: str, approximate: bool = False) -> DataFrame:
+    """Distinct non-null values of ``col`` next to the row count (a key test), exact or sketched."""
+    distinct = (F.approx_count_distinct(col) if approximate else F.count_distinct(col))
+    return df.agg(F.count(F.lit(1)).alias("rows"), distinct.alias("distinct"))
+
+
 def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
     """Frequency of each non-null value with its rank (most frequent first, ties by value)."""
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))

@@ -120,3 +120,8 @@ def impute_mean(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = N
     means = src.agg(*[F.avg(c).alias(c) for c in cols]).first()
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(means[c]).cast("double"))
                            for c in cols})
+
+
+def derive_columns(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add or replace columns computed from built-in expressions, in one projection."""
+    return df.withColumns(exprs)

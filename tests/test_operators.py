@@ -65,3 +65,24 @@ def test_ratio_rounds_half_even_like_python(spark):
     df = spark.createDataFrame([(1, 16), (1003, 2000), (1, 0)], "a long, b long")
     got = [r[0] for r in df.select(ratio("a", "b", 3)).collect()]
     assert got == [0.062, 0.501, None]
+
+
+def test_small_helpers(spark):
+    import datetime as dt
+
+    from lodestone.functions.columns import calendar_fields
+    from lodestone.operators.aggregate import count_distinct
+    from lodestone.operators.metrics import classification_metrics
+    from lodestone.operators.timeseries import time_split
+
+    df = spark.createDataFrame([(dt.date(2018, 11, 3), "a", 1, 1), (dt.date(2018, 11, 5), None, 0, 1),
+                                (dt.date(2018, 10, 31), "a", 1, 0)],
+                               "d date, k string, y int, p int")
+    cal = df.select(*[c.alias(n) for n, c in calendar_fields("d").items()]).collect()
+    assert [(r["dayofweek"], r["weekend"]) for r in cal] == [(5, "Yes"), (0, "No"), (2, "No")]
+    row = count_distinct(df, "k").first()
+    assert (row["rows"], row["distinct"]) == (3, 1)
+    train, test = time_split(df, "d", dt.date(2018, 11, 1))
+    assert (train.count(), test.count()) == (1, 2)
+    m = classification_metrics(df, "y", "p").first()
+    assert (m["precision"], m["recall"]) == (0.5, 0.5)
