@@ -254,43 +254,46 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation and pair count for every ordered pair, over pairwise-complete rows.
 
     Each partition computes centred co-moments of every column pair with
-    NumPy; the partials (one row per pair and partition) are merged with
-    Chan's parallel update, which stays exact for constant columns. A
-    constant column or fewer than two rows gives null.
+    NumPy (one row per pair and partition). The partials are merged by Spark
+    with the exact parallel formula: a window over each pair gives the pooled
+    means, then one grouped sum adds each partition's co-moment and its
+    between-partition term ``n_p (ma_p - MA)(mb_p - MB)``. The result is
+    ``len(cols)²`` rows. A constant column or fewer than two rows gives null.
     """
     k = len(cols)
+    spark = df.sparkSession
     data = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     parts = data.mapInPandas(_pairwise_moments(k), schema="i int, j int, n long, ma double, "
                                                           "mb double, saa double, sbb double, sab double")
-    merged: dict[tuple[int, int], list[float]] = {}
-    for r in parts.collect():
-        key = (r["i"], r["j"])
-        cur = merged.get(key)
-        new = [r["n"], r["ma"], r["mb"], r["saa"], r["sbb"], r["sab"]]
-        if cur is None:
-            merged[key] = new
-            continue
-        n1, ma1, mb1, saa1, sbb1, sab1 = cur
-        n2, ma2, mb2, saa2, sbb2, sab2 = new
-        n = n1 + n2
-        da, db = ma2 - ma1, mb2 - mb1
-        merged[key] = [n, ma1 + da * n2 / n, mb1 + db * n2 / n,
-                       saa1 + saa2 + da * da * n1 * n2 / n, sbb1 + sbb2 + db * db * n1 * n2 / n,
-                       sab1 + sab2 + da * db * n1 * n2 / n]
-    rows = []
-    for i in range(k):
-        for j in range(k):
-            n, ma, mb, saa, sbb, sab = merged.get((min(i, j), max(i, j)), [0, 0, 0, 0, 0, 0])
-            if i > j:
-                saa, sbb, ma, mb = sbb, saa, mb, ma
-            # Rounding of partition means can leave a constant column a tiny spread.
-            flat_a = saa <= 1e-20 * n * (1 + ma * ma)
-            flat_b = sbb <= 1e-20 * n * (1 + mb * mb)
-            corr = None
-            if n >= 2 and not flat_a and not flat_b:
-                corr = 1.0 if i == j else max(-1.0, min(1.0, sab / math.sqrt(saa * sbb)))
-            rows.append((cols[i], cols[j], corr, int(n)))
-    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double, n bigint")
+    pair = Window.partitionBy("i", "j")
+    n_all = F.sum("n").over(pair)
+    pooled = parts.select("*", n_all.alias("_n"),
+                          (F.sum(F.col("n") * F.col("ma")).over(pair) / n_all).alias("_ma"),
+                          (F.sum(F.col("n") * F.col("mb")).over(pair) / n_all).alias("_mb"))
+    da, db = F.col("ma") - F.col("_ma"), F.col("mb") - F.col("_mb")
+    merged = pooled.groupBy("i", "j").agg(
+        F.first("_n").alias("n"), F.first("_ma").alias("ma"), F.first("_mb").alias("mb"),
+        F.sum(F.col("saa") + F.col("n") * da * da).alias("saa"),
+        F.sum(F.col("sbb") + F.col("n") * db * db).alias("sbb"),
+        F.sum(F.col("sab") + F.col("n") * da * db).alias("sab"))
+    # Both orders of every pair: the upper triangle as computed, the lower one mirrored.
+    both = merged.unionByName(merged.filter(F.col("i") != F.col("j")).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), "n", F.col("mb").alias("ma"),
+        F.col("ma").alias("mb"), F.col("sbb").alias("saa"), F.col("saa").alias("sbb"), "sab"))
+    grid = spark.createDataFrame([(i, j) for i in range(k) for j in range(k)], "i int, j int")
+    full = grid.join(F.broadcast(both), ["i", "j"], "left").fillna(0, ["n"])
+    n = F.col("n").cast("double")
+    # Rounding of partition means can leave a constant column a tiny spread.
+    flat_a = F.col("saa") <= F.lit(1e-20) * n * (1 + F.col("ma") * F.col("ma"))
+    flat_b = F.col("sbb") <= F.lit(1e-20) * n * (1 + F.col("mb") * F.col("mb"))
+    ok = (F.col("n") >= 2) & ~flat_a & ~flat_b
+    raw = F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb"))
+    corr = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0))
+                  .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))))
+    names = F.array(*[F.lit(c) for c in cols])
+    return full.select(F.element_at(names, F.col("i") + 1).alias("col_a"),
+                       F.element_at(names, F.col("j") + 1).alias("col_b"),
+                       corr.cast("double").alias("corr"), F.col("n").cast("bigint").alias("n"))
 
 
 def global_bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
