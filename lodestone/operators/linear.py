@@ -297,8 +297,10 @@ def fit_glm(df: DataFrame, features: Sequence[str] | Features, label: str, famil
         eta = linear_predictor(beta, list(fcols.values()), True)
         if family != "binomial":
             eta = F.least(F.greatest(eta, F.lit(-50.0)), F.lit(50.0))
-        if parts is not None and (abs(dev_old - dev) <= tol * (abs(dev) + 0.1) or
-                                  step < 1e-10 * (1 + np.max(np.abs(beta)))):
+        # Converged when the Newton step is negligible; a flat deviance alone is not
+        # enough, because it changes only quadratically in the coefficient error.
+        if parts is not None and (step < tol * (1 + np.max(np.abs(beta))) or
+                                  abs(dev_old - dev) <= 1e-15 * (abs(dev) + 0.1)):
             converged = True
             break
         dev_old = dev
