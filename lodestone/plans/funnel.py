@@ -376,3 +376,33 @@ def host_reply_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(qs, by, "left").select(
         *by, "n_inquiries", "n_replied", "q25_minutes", "median_minutes", "q75_minutes",
         "q90_minutes", "book_share_replied", "book_share_unreplied")
+
+
+# ------------------------------------------------------------------ review bands
+# Review-count bands in order: label and the highest count in the band (None: open).
+REVIEW_BANDS = [("0", 0), ("1-5", 5), ("6-20", 20), ("over 20", None)]
+
+
+def review_band(c: F.Column) -> F.Column:
+    """Band label of a (non-negative) review count; a missing count has no band."""
+    out = None
+    for label, hi in REVIEW_BANDS:
+        cond = c.isNotNull() if hi is None else c <= hi
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out
+
+
+def listing_conversion_by_review_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booking share of cleaned inquiries by how many reviews the listing has.
+
+    Tells whether new listings (no reviews) convert worse than established
+    ones. Per band: distinct listings, inquiries, bookings and the booking
+    share. The band count is tiny, so partial aggregation collapses even a
+    listing holding a large share of all inquiries before the shuffle.
+    """
+    df = cleaned(spark, data_dir).withColumn("review_band", review_band(F.col("total_reviews")))
+    return df.groupBy("review_band").agg(
+        F.count_distinct("id_listing_anon").alias("n_listings"),
+        F.count(F.lit(1)).alias("n_inquiries"),
+        F.count_if(F.col("booked")).alias("n_booked"),
+        (F.count_if(F.col("booked")) / F.count(F.lit(1))).alias("booking_share"))

@@ -229,3 +229,14 @@ SELECT contact_channel_first, guest_user_stage_first,
          / nullif(count(*) FILTER (WHERE NOT host_responded), 0) AS book_share_unreplied
 FROM r GROUP BY contact_channel_first, guest_user_stage_first
 """
+
+LISTING_CONVERSION_BY_REVIEW_BAND_SQL = "WITH " + CLEANED_INQUIRIES_CTE + r""",
+b AS (SELECT *, CASE WHEN total_reviews <= 0 THEN '0' WHEN total_reviews <= 5 THEN '1-5'
+                     WHEN total_reviews <= 20 THEN '6-20'
+                     WHEN total_reviews IS NOT NULL THEN 'over 20' END AS review_band FROM c)
+SELECT review_band, CAST(count(DISTINCT id_listing_anon) AS BIGINT) AS n_listings,
+       CAST(count(*) AS BIGINT) AS n_inquiries,
+       CAST(count(*) FILTER (WHERE booked) AS BIGINT) AS n_booked,
+       CAST(count(*) FILTER (WHERE booked) AS DOUBLE) / count(*) AS booking_share
+FROM b GROUP BY review_band
+"""

@@ -8,7 +8,7 @@ station, so each task orders one station's year of hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions.columns import combine_date_hour, is_weekend
@@ -235,3 +235,27 @@ def rental_weather_day_types(spark: SparkSession, data_dir: str) -> DataFrame:
                           ["q25_total", "median_total", "q75_total"], by).drop("n")
     return stats.join(qs, by).select(*by, "n_days", "mean_total", "q25_total", "median_total",
                                      "q75_total")
+
+
+# ------------------------------------------------------------------ station rhythms
+def rental_station_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily rhythm: the share of a day's rentals falling in each hour.
+
+    Only fully functioning days with at least one rental count. Per station
+    and hour of day: number of days, mean and sample spread of the hour's
+    share across days, and the mean count. One shuffle on (station, date)
+    feeds the day totals; the per-(station, hour) rollup is a partial
+    aggregate, so no group larger than one station-day is ever held.
+    """
+    typed = prepared(spark, data_dir).filter(F.col("rented_bike_count").isNotNull())
+    day = Window.partitionBy("station_id", "date")
+    rows = typed.select(
+        "station_id", F.col("hour").cast("int").alias("hour"), "rented_bike_count",
+        F.sum("rented_bike_count").over(day).alias("_total"),
+        F.count_if(F.col("functioning_day") == "No").over(day).alias("_off"))
+    rows = rows.filter((F.col("_off") == 0) & (F.col("_total") > 0)).withColumn(
+        "share", F.col("rented_bike_count") / F.col("_total"))
+    return rows.groupBy("station_id", "hour").agg(
+        F.count(F.lit(1)).alias("n_days"), F.avg("share").alias("mean_share"),
+        F.stddev_samp("share").alias("std_share"),
+        F.avg("rented_bike_count").alias("mean_count"))

@@ -157,3 +157,15 @@ SELECT temp_band, rain, snow, CAST(count(*) AS BIGINT) AS n_days, avg(total) AS
        quantile_cont(total, 0.75) AS q75_total
 FROM k GROUP BY temp_band, rain, snow
 """
+
+RENTAL_STATION_HOUR_PROFILE_SQL = "WITH " + TYPED_RENTALS_CTE + r""",
+d AS (SELECT station_id, CAST(hour AS INTEGER) AS hour, rented_bike_count,
+             sum(rented_bike_count) OVER (PARTITION BY station_id, date) AS total,
+             count(*) FILTER (WHERE functioning_day = 'No') OVER (PARTITION BY station_id, date) AS off
+      FROM p WHERE rented_bike_count IS NOT NULL)
+SELECT station_id, hour, CAST(count(*) AS BIGINT) AS n_days,
+       avg(rented_bike_count / total) AS mean_share,
+       stddev_samp(rented_bike_count / total) AS std_share,
+       avg(rented_bike_count) AS mean_count
+FROM d WHERE off = 0 AND total > 0 GROUP BY station_id, hour
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("inquiry_table_profile", funnel_sql.INQUIRY_TABLE_PROFILE_SQL),
     ("inquiry_date_histogram", funnel_sql.INQUIRY_DATE_HISTOGRAM_SQL),
     ("host_reply_time_profile", funnel_sql.HOST_REPLY_TIME_PROFILE_SQL),
+    ("listing_conversion_by_review_band", funnel_sql.LISTING_CONVERSION_BY_REVIEW_BAND_SQL),
 ]
 
 

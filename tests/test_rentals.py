@@ -24,6 +24,7 @@ CASES = [
     ("rental_baseline_metrics", rentals_sql.RENTAL_BASELINE_METRICS_SQL),
     ("rental_design_matrix", rentals_sql.RENTAL_DESIGN_MATRIX_SQL),
     ("rental_weather_day_types", rentals_sql.RENTAL_WEATHER_DAY_TYPES_SQL),
+    ("rental_station_hour_profile", rentals_sql.RENTAL_STATION_HOUR_PROFILE_SQL),
 ]
 
 
