@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodestone.functions.columns import ratio, safe_div
 from lodestone.operators.quantiles import quantile_columns
+from lodestone.operators.relational import row_numbers
 
 
 def unpivot_columns(df: DataFrame, cols: Sequence[str], name: str = "column",
@@ -51,8 +52,8 @@ def count_distinct(df: DataFrame, col: str, approximate: bool = False) -> DataFr
 def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
     """Frequency of each non-null value with its rank (most frequent first, ties by value)."""
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
-    rank = F.row_number().over(Window.orderBy(F.col(name).desc(), F.col(col).asc()))
-    return counts.withColumn("rank", rank.cast("int"))
+    ranked = row_numbers(counts, [F.col(name).desc(), F.col(col).asc()])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -147,5 +148,8 @@ def share_of_total(df: DataFrame, key: str, value: str | None = None,
     """Each key's fraction of its group's sum (or of the row count)."""
     measure = F.sum(value) if value else F.count(F.lit(1))
     agg = df.groupBy(*by, key).agg(measure.alias("n"))
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    return agg.withColumn(name, safe_div(F.col("n"), F.sum("n").over(w)))
+    if not by:
+        # One scalar total from a partial aggregate; no window gathers every key in one task.
+        total = agg.agg(F.sum("n")).first()[0]
+        return agg.withColumn(name, safe_div(F.col("n"), F.lit(total)))
+    return agg.withColumn(name, safe_div(F.col("n"), F.sum("n").over(Window.partitionBy(*by))))

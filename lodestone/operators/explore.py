@@ -358,15 +358,15 @@ def regression_line(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFra
 def mean_line(df: DataFrame, x: str, y: str, by: Sequence[str], z: float = 1.96) -> DataFrame:
     """Mean of ``y`` per ``x`` and group with a normal interval, plus the overall mean."""
     g = df.filter(F.col(y).isNotNull()).groupBy(*by, x).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean"), F.stddev_samp(y).alias("sd"),
-        F.sum(F.col(y).cast("double")).alias("_sum"))
+        F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean"), F.stddev_samp(y).alias("sd"))
     half = F.lit(z) * F.col("sd") / F.sqrt(F.col("n").cast("double"))
     one = F.col("n") == 1
-    total = Window.partitionBy()
+    # The overall mean is one scalar of a partial aggregate, not a window over all groups.
+    overall = df.filter(F.col(y).isNotNull()).agg(F.avg(F.col(y).cast("double"))).first()[0]
     return g.select(*by, x, "n", "mean", F.when(~one, F.col("sd")).alias("sd"),
                     F.when(~one, F.col("mean") - half).alias("lo"),
                     F.when(~one, F.col("mean") + half).alias("hi"),
-                    (F.sum("_sum").over(total) / F.sum("n").over(total)).alias("overall"))
+                    F.lit(overall).cast("double").alias("overall"))
 
 
 def loess(df: DataFrame, x: str, y: str, frac: float = 0.3, points: int = 50) -> DataFrame:
@@ -416,8 +416,8 @@ def region_classes(df: DataFrame, region: str, classes: int = 5) -> DataFrame:
     """Rows per region, sorted into ``classes`` evenly spaced count classes."""
     counts = df.filter(F.col(region).isNotNull()).groupBy(region).agg(
         F.count(F.lit(1)).alias("n"))
-    total = Window.partitionBy()
-    mn, mx = F.min("n").over(total), F.max("n").over(total)
+    b = counts.agg(F.min("n"), F.max("n")).first()
+    mn, mx = F.lit(b[0]), F.lit(b[1])
     cls = F.when(mx == mn, F.lit(1)).otherwise(F.least(
         F.floor((F.col("n") - mn).cast("double") / (mx - mn).cast("double") * classes) + 1,
         F.lit(classes)))

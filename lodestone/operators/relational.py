@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestone.session import cut_lineage
+
 
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Equi-join; null keys match nothing. Spark picks broadcast or sort-merge at run time."""
@@ -66,3 +68,30 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
+
+
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above these bits
+
+
+def row_numbers(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """A 1-based position of every row in the global ``order``, without a one-task window.
+
+    The rows are range-sorted across tasks and cut to the shared checkpoint
+    folder, so partitions and their inner order are fixed. Each row's
+    partition index and local position come from
+    ``monotonically_increasing_id``; a table of per-partition counts (one row
+    per partition) gives every partition its offset. ``order`` should break
+    all ties for the numbering to be repeatable.
+    """
+    mid = F.col("_mid")
+    part = F.shiftright(mid, _LOCAL_BITS)
+    local = mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    ordered = cut_lineage(df.orderBy(*order)).withColumn("_mid", F.monotonically_increasing_id())
+    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_c"))
+    # One row per partition: the running total runs in one small task.
+    offsets = counts.select("_part", F.coalesce(F.sum("_c").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_off"))
+    return (ordered.join(F.broadcast(offsets), part == F.col("_part"))
+                   .withColumn(name, F.col("_off") + local + 1)
+                   .drop("_mid", "_part", "_off"))

@@ -86,3 +86,24 @@ def test_small_helpers(spark):
     assert (train.count(), test.count()) == (1, 2)
     m = classification_metrics(df, "y", "p").first()
     assert (m["precision"], m["recall"]) == (0.5, 0.5)
+
+
+def test_row_numbers_follow_the_global_order_across_partitions(spark):
+    from lodestone.operators.relational import row_numbers
+    rng = np.random.default_rng(3)
+    # Made-up rows: many repeated counts, so the key breaks ties.
+    pdf = pd.DataFrame({"key": [f"k{i:05d}" for i in range(5_000)],
+                        "n": rng.integers(0, 40, 5_000)})
+    df = spark.createDataFrame(pdf).repartition(7)
+    got = row_numbers(df, [F.col("n").desc(), F.col("key").asc()]).toPandas()
+    want = pdf.sort_values(["n", "key"], ascending=[False, True]).reset_index(drop=True)
+    want["rank"] = np.arange(1, len(want) + 1)
+    got = got.sort_values("rank").reset_index(drop=True)
+    assert got["rank"].tolist() == want["rank"].tolist()
+    assert got["key"].tolist() == want["key"].tolist()
+
+
+def test_row_numbers_of_an_empty_table(spark):
+    from lodestone.operators.relational import row_numbers
+    df = spark.createDataFrame([], "key string, n long")
+    assert row_numbers(df, [F.col("n")]).count() == 0
