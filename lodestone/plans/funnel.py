@@ -49,11 +49,15 @@ CLEANED_COLUMNS = [
 def unique_listings(listings: DataFrame) -> DataFrame:
     """Listings without repeated rows.
 
-    Rows that share a listing id are whole copies, so deduplicating on the
-    id alone removes exactly the repeated rows, and hash-partitions the
-    listings by the join key for a sort-merge join to reuse.
+    Rows that share a listing id are whole copies, so one row per id (any of
+    the copies) removes exactly the repeated rows. Grouping on the id
+    combines copies map-side and hash-partitions the listings by the join
+    key for a sort-merge join to reuse. (A key-subset ``dropDuplicates``
+    would plan the same, but Spark 4.1 then fails set operations such as
+    ``exceptAll`` over the joined table.)
     """
-    return listings.dropDuplicates(["id_listing_anon"])
+    others = [c for c in listings.columns if c != "id_listing_anon"]
+    return listings.groupBy("id_listing_anon").agg(*[F.any_value(c).alias(c) for c in others])
 
 
 def joined_inquiries(inquiries: DataFrame, listings: DataFrame, guests: DataFrame) -> DataFrame:
