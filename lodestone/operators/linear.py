@@ -77,6 +77,35 @@ def _partial_gram(p: int, n_extra: int, intercept: bool, grouped: bool):
     return run
 
 
+def gram_table(df: DataFrame, features: Features, target: Column, by: str,
+               weight: Column | None = None, intercept: bool = True) -> DataFrame:
+    """Per-group sufficient statistics as a DataFrame of (``_g``, ``pos``, ``v``) rows.
+
+    The same statistics as :func:`gram`, merged by a grouped sum but left on
+    the executors, for jobs with one model per group (many series) that
+    solve each group's small system in its own task; see :func:`unpack_gram`.
+    """
+    proj = [c.cast("double").alias(f"_x{i}") for i, c in enumerate(features.values())]
+    proj += [target.cast("double").alias("_z"),
+             (weight if weight is not None else F.lit(1.0)).cast("double").alias("_w"),
+             F.col(by).alias("_g")]
+    p = len(features) + (1 if intercept else 0)
+    key_type = dict(df.dtypes)[by]
+    partial = df.select(*proj).mapInPandas(_partial_gram(p, 0, intercept, True),
+                                           schema=f"_g {key_type}, pos int, v double")
+    return partial.groupBy("_g", "pos").agg(F.sum("v").alias("v"))
+
+
+def unpack_gram(names: list[str], vec: np.ndarray, extra: Sequence[str] = ()) -> Gram:
+    """A :class:`Gram` from the flat layout the partial sums use."""
+    p = len(names)
+    g = vec[:p * p].reshape(p, p)
+    b = vec[p * p:p * p + p]
+    zz, sw, n = vec[p * p + p:p * p + p + 3]
+    ex = {k: float(vec[p * p + p + 3 + i]) for i, k in enumerate(extra)}
+    return Gram(names, g, b, float(zz), float(sw), int(round(n)), ex)
+
+
 def gram(df: DataFrame, features: Features, target: Column, weight: Column | None = None,
          intercept: bool = True, extra: Mapping[str, Column] | None = None,
          by: str | None = None) -> Gram | dict[object, Gram]:
@@ -86,7 +115,8 @@ def gram(df: DataFrame, features: Features, target: Column, weight: Column | Non
     partition then forms its partial cross-products with one NumPy matrix
     product over Arrow batches and emits them as (position, value) rows,
     which a grouped sum merges. Only p² numbers per partition leave the
-    executors. With ``by`` the statistics are per value of that column.
+    executors. With ``by`` the statistics are per value of that column, for
+    a small number of groups (folds); many groups use :func:`gram_table`.
     """
     names = (["Intercept"] if intercept else []) + list(features)
     extra = dict(extra or {})
@@ -106,17 +136,9 @@ def gram(df: DataFrame, features: Features, target: Column, weight: Column | Non
     size = p * p + p + 3 + len(extra)
     for r in rows:
         vecs.setdefault(r["_g"], np.zeros(size))[r["pos"]] = r["v"]
-
-    def unpack(vec: np.ndarray) -> Gram:
-        g = vec[:p * p].reshape(p, p)
-        b = vec[p * p:p * p + p]
-        zz, sw, n = vec[p * p + p:p * p + p + 3]
-        ex = {k: float(vec[p * p + p + 3 + i]) for i, k in enumerate(extra)}
-        return Gram(names, g, b, float(zz), float(sw), int(round(n)), ex)
-
     if by is None:
-        return unpack(vecs.get(0, np.zeros(size)))
-    return {k: unpack(v) for k, v in vecs.items()}
+        return unpack_gram(names, vecs.get(0, np.zeros(size)), list(extra))
+    return {k: unpack_gram(names, v, list(extra)) for k, v in vecs.items()}
 
 
 # ------------------------------------------------------------------ ordinary least squares
