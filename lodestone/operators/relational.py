@@ -26,18 +26,22 @@ def outer_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
 
 
 def join_audit(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """Rows of a full outer join counted as both, left_only and right_only (zeros kept)."""
-    lm = left.select(F.col(on).alias("_k"), F.lit(True).alias("_l"))
-    rm = right.select(F.col(on).alias("_k"), F.lit(True).alias("_r"))
-    joined = lm.join(rm, lm["_k"] == rm["_k"], "full")
-    counts = joined.agg(
-        F.count_if(F.col("_l").isNotNull() & F.col("_r").isNotNull()).alias("both"),
-        F.count_if(F.col("_l").isNotNull() & F.col("_r").isNull()).alias("left_only"),
-        F.count_if(F.col("_l").isNull() & F.col("_r").isNotNull()).alias("right_only"),
-    )
-    return counts.select(F.explode(F.array(
-        *[F.struct(F.lit(s).alias("side"), F.col(s).alias("n"))
-          for s in ("both", "left_only", "right_only")])).alias("r")).select("r.*")
+    """Row counts of a full outer join as both / left_only / right_only (zeros kept).
+
+    Computed from per-key counts on each side (a·b matched pairs per key), so
+    a key repeated on both sides is never expanded into its pairs and a hot
+    key is combined map-side before the shuffle.
+    """
+    lc = left.groupBy(on).agg(F.count(F.lit(1)).alias("_a"))
+    rc = right.groupBy(on).agg(F.count(F.lit(1)).alias("_b"))
+    # Null keys match nothing: they stay on their own side, as in a SQL full join.
+    j = lc.join(rc, lc[on] == rc[on], "full")
+    a, b = F.coalesce(F.col("_a"), F.lit(0)), F.coalesce(F.col("_b"), F.lit(0))
+    tot = j.agg(F.sum(a * b).alias("both"), F.sum(F.when(b == 0, a)).alias("left_only"),
+                F.sum(F.when(a == 0, b)).alias("right_only"))
+    items = [F.struct(F.lit(s).alias("side"), F.coalesce(F.col(s), F.lit(0)).cast("long").alias("n"))
+             for s in ("both", "left_only", "right_only")]
+    return tot.select(F.explode(F.array(*items)).alias("r")).select("r.*")
 
 
 def attach_columns(df: DataFrame, other: DataFrame, id_col: str) -> DataFrame:

@@ -23,7 +23,7 @@ from lodestone.operators.aggregate import (conversion_by_segment, conversion_lon
 from lodestone.operators.clean import funnel_flags, label_by_rules, violation_flag
 from lodestone.operators.explore import date_histogram, histogram, region_classes
 from lodestone.operators.quantiles import quantile_columns
-from lodestone.operators.relational import outer_join, top_k
+from lodestone.operators.relational import join_audit, outer_join, top_k
 from lodestone.session import run_dir
 from lodestone.sources.files import read_csv, write_csv
 from lodestone.sources.tables import load
@@ -167,29 +167,11 @@ def approval_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_of_total(df, "approval").select("approval", "n", "share")
 
 
-def join_pair_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Row counts of a full outer join as both / left_only / right_only.
-
-    Computed from per-key counts on each side (a·b matched pairs per key), so
-    a key repeated on both sides is never expanded into its pairs.
-    """
-    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_a"))
-    rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_b"))
-    # Null keys match nothing: they stay on their own side, as in a SQL full join.
-    j = lc.join(rc, lc[key] == rc[key], "full")
-    a, b = F.coalesce(F.col("_a"), F.lit(0)), F.coalesce(F.col("_b"), F.lit(0))
-    tot = j.agg(F.sum(a * b).alias("both"), F.sum(F.when(b == 0, a)).alias("left_only"),
-                F.sum(F.when(a == 0, b)).alias("right_only"))
-    items = [F.struct(F.lit(s).alias("side"), F.coalesce(F.col(s), F.lit(0)).cast("long").alias("n"))
-             for s in ("both", "left_only", "right_only")]
-    return tot.select(F.explode(F.array(*items)).alias("r")).select("r.*")
-
-
 def guest_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How inquiries joined to listings match deduplicated guests."""
     inquiries, listings, guests = _tables(spark, data_dir)
     left = inquiries.join(unique_listings(listings), "id_listing_anon").select("id_guest_anon")
-    return join_pair_audit(left, guests.dropDuplicates().select("id_guest_anon"), "id_guest_anon")
+    return join_audit(left, guests.dropDuplicates().select("id_guest_anon"), "id_guest_anon")
 
 
 def lead_time_top_rows(spark: SparkSession, data_dir: str) -> DataFrame:

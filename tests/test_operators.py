@@ -107,3 +107,12 @@ def test_row_numbers_of_an_empty_table(spark):
     from lodestone.operators.relational import row_numbers
     df = spark.createDataFrame([], "key string, n long")
     assert row_numbers(df, [F.col("n")]).count() == 0
+
+
+def test_join_audit_counts_pairs_of_repeated_keys(spark):
+    from lodestone.operators.relational import join_audit
+    # Made-up keys: "a" repeats on both sides, nulls never match.
+    left = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), (None,)], "k string")
+    right = spark.createDataFrame([("a",), ("a",), ("c",), (None,), (None,)], "k string")
+    got = {r["side"]: r["n"] for r in join_audit(left, right, "k").collect()}
+    assert got == {"both": 6, "left_only": 2, "right_only": 3}
