@@ -232,8 +232,15 @@ class GlmFit:
         return [normal_two_sided_p(float(e / s)) for e, s in zip(self.estimate, self.std_error)]
 
 
-def _glm_parts(family: str, eta: Column, y: Column, alpha: float) -> dict[str, Column]:
-    """mean, IRLS weight, working response, deviance and Pearson terms for one row."""
+def _glm_parts(family: str, eta: Column, y: Column, alpha: float,
+               newton: bool = False) -> dict[str, Column]:
+    """mean, IRLS weight, working response, deviance and Pearson terms for one row.
+
+    The weights are Fisher scoring's (expected information). With ``newton``
+    the negative binomial uses the observed information instead, which for
+    its non-canonical log link turns the linear convergence of scoring into
+    Newton's quadratic one; the optimum is the same.
+    """
     if family == "binomial":
         mu = 1 / (1 + F.exp(-eta))
         var = mu * (1 - mu)
@@ -256,6 +263,10 @@ def _glm_parts(family: str, eta: Column, y: Column, alpha: float) -> dict[str, C
             raise ValueError(f"unknown family {family}")
         w = mu * mu / var
         z = eta + (y - mu) / mu
+        if newton and family == "negative_binomial":
+            a = F.lit(alpha)
+            w = mu * (1 + a * y) / ((1 + a * mu) * (1 + a * mu))
+            z = eta + (y - mu) * (1 + a * mu) / F.greatest(mu * (1 + a * y), F.lit(1e-300))
     return {"mu": mu, "w": w, "z": z, "dev": dev, "pearson": (y - mu) * (y - mu) / var}
 
 
@@ -291,7 +302,7 @@ def fit_glm(df: DataFrame, features: Sequence[str] | Features, label: str, famil
     converged = False
     it = 0
     for it in range(1, max_iter + 1):
-        parts = _glm_parts(family, eta, yc, alpha) if beta is not None else None
+        parts = _glm_parts(family, eta, yc, alpha, newton=True) if beta is not None else None
         if parts is None:
             mu = mu0
             if family == "binomial":
