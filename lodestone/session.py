@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+T = TypeVar("T")
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -45,3 +49,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, not local)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def in_parallel(*tasks: Callable[[], T]) -> list[T]:
+    """Run independent driver-side steps (model fits) at once, results in order.
+
+    Each step submits its own Spark jobs from a driver thread, so the
+    scheduler interleaves their stages over the executors, as MLlib's own
+    ``CrossValidator(parallelism=...)`` does. Any failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -116,3 +116,16 @@ def test_join_audit_counts_pairs_of_repeated_keys(spark):
     right = spark.createDataFrame([("a",), ("a",), ("c",), (None,), (None,)], "k string")
     got = {r["side"]: r["n"] for r in join_audit(left, right, "k").collect()}
     assert got == {"both": 6, "left_only": 2, "right_only": 3}
+
+
+def test_in_parallel_keeps_order_and_raises(spark):
+    from lodestone.session import in_parallel
+    df = spark.range(1000)
+    got = in_parallel(lambda: df.filter("id % 2 = 0").count(), lambda: df.count(), lambda: 7)
+    assert got == [500, 1000, 7]
+
+    def fail():
+        raise RuntimeError("made-up failure for the test")
+
+    with pytest.raises(RuntimeError):
+        in_parallel(lambda: 1, fail)
