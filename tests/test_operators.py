@@ -121,7 +121,7 @@ def test_join_audit_counts_pairs_of_repeated_keys(spark):
 def test_in_parallel_keeps_order_and_raises(spark):
     from lodestone.session import in_parallel
     df = spark.range(1000)
-    got = in_parallel(lambda: df.filter("id % 2 = 0").count(), lambda: df.count(), lambda: 7)
+    got = in_parallel(lambda: df.filter("id < 500").count(), lambda: df.count(), lambda: 7)
     assert got == [500, 1000, 7]
 
     def fail():
