@@ -20,6 +20,7 @@ from lodestone.operators.metrics import classification_report
 from lodestone.operators.shrinkage import node_stats, shrunk_leaf_values
 from lodestone.operators.text import knn_topk, majority_vote
 from lodestone.operators.trees import fit_classifier, leaf_rules, predicted_label
+from lodestone.session import in_parallel
 from lodestone.sources.tables import load
 
 ID = "specimen_id"
@@ -188,15 +189,19 @@ def specimen_species_knn_report(spark: SparkSession, data_dir: str) -> DataFrame
 def specimen_species_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     df = complete(specimens(spark, data_dir))
     train, test = df.filter(~is_query()), df.filter(is_query())
-    out = []
-    for name, kind, depth in (("tree_depth2", "tree", 2), ("tree_full", "tree", None),
-                              ("forest_depth10", "forest", 10)):
+
+    def fit_and_score(name: str, kind: str, depth: int | None) -> tuple[str, float, float]:
         model = fit_classifier(train, MEASURES, "species", kind, depth)
         accs = []
         for part in (train, test):
             scored = model.transform(part).withColumn("_pred", predicted_label(model))
             accs.append(scored.agg(F.avg((F.col("_pred") == F.col("species")).cast("double"))).first()[0])
-        out.append((name, float(accs[0]), float(accs[1])))
+        return name, float(accs[0]), float(accs[1])
+
+    # The three fits are independent, so they run at once.
+    out = in_parallel(*[(lambda n=n, k=k, d=d: fit_and_score(n, k, d))
+                        for n, k, d in (("tree_depth2", "tree", 2), ("tree_full", "tree", None),
+                                        ("forest_depth10", "forest", 10))])
     return spark.createDataFrame(out, "model string, train_accuracy double, test_accuracy double")
 
 
