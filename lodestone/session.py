@@ -30,8 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder all executors share")
+        # The setting is fixed once the context starts; the context's folder can still be set.
         base = tempfile.mkdtemp(prefix="lodestone-")
-        spark.conf.set(CHECKPOINT_KEY, base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
