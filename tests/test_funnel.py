@@ -80,3 +80,13 @@ def test_approx_describe_rank_error(spark, sf001):
         upto = sub.filter(F.col(col) <= r["value"]).count()
         target = r["p"] * r["count"]
         assert below - 0.01 * r["count"] <= target <= upto + 0.01 * r["count"]
+
+
+def test_conversion_plan_prunes_columns_and_pushes_filters(spark, sf0001):
+    df = funnel.booking_conversion_by_segment(spark, sf0001)
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    scans = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema:")]
+    inquiry_scan = next(s for s in scans if "ts_interaction_first" in s)
+    # Columns no segment or flag needs never leave the Parquet files.
+    assert "m_interactions" not in inquiry_scan
+    assert "PushedFilters: [IsNotNull(id_listing_anon)" in plan
