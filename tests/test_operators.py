@@ -129,3 +129,25 @@ def test_in_parallel_keeps_order_and_raises(spark):
 
     with pytest.raises(RuntimeError):
         in_parallel(lambda: 1, fail)
+
+
+def test_gram_table_matches_grouped_gram(spark):
+    from lodestone.operators.linear import gram, gram_table, unpack_gram
+    rng = np.random.default_rng(5)
+    # Made-up rows: one group holds most of them.
+    pdf = pd.DataFrame({"g": np.where(rng.random(3_000) < 0.8, 1, rng.integers(2, 6, 3_000)),
+                        "a": rng.normal(size=3_000), "b": rng.normal(size=3_000),
+                        "y": rng.normal(size=3_000)})
+    df = spark.createDataFrame(pdf).repartition(5)
+    feats = {"a": F.col("a"), "b": F.col("b")}
+    want = gram(df, feats, F.col("y"), by="g")
+    names = ["Intercept", "a", "b"]
+    rows = gram_table(df, feats, F.col("y"), by="g").toPandas()
+    for key, part in rows.groupby("_g"):
+        vec = np.zeros(len(names) ** 2 + len(names) + 3)
+        vec[part["pos"].to_numpy()] = part["v"].to_numpy()
+        got = unpack_gram(names, vec)
+        np.testing.assert_allclose(got.xtwx, want[key].xtwx, rtol=1e-12)
+        np.testing.assert_allclose(got.xtwz, want[key].xtwz, rtol=1e-12)
+        assert got.n == want[key].n
+    assert set(rows["_g"]) == set(want)
