@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.llm.components import written
-
-_BROADCAST_CELLS = 50_000
-
+from lodestone.llm.components import sent_if_small, written
 
 def block_pairs(members: DataFrame, keys: DataFrame, limit: int, row_id: str) -> DataFrame:
     """``members`` with ``block``, ``left`` and ``right``: every two rows of a cell meet once.
@@ -22,11 +19,10 @@ def block_pairs(members: DataFrame, keys: DataFrame, limit: int, row_id: str) ->
     """
     large = written(keys.groupBy("cell").count().where(F.col("count") > limit)
                     .select("cell", F.ceil(F.col("count") / limit).cast("int").alias("blocks")), "cells")
-    n = large.count()
     zero = F.lit(0)
-    if n == 0:
+    if large.isEmpty():
         return members.select("*", zero.alias("block"), zero.alias("left"), zero.alias("right"))
-    rows = members.join(F.broadcast(large) if n <= _BROADCAST_CELLS else large, "cell", "left")
+    rows = members.join(sent_if_small(large), "cell", "left")
     blocks = F.coalesce("blocks", F.lit(1))
     other = F.explode(F.sequence(zero, blocks - 1))
     return (rows.withColumn("block", F.pmod(F.xxhash64(row_id), blocks).cast("int"))

@@ -16,6 +16,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(table: DataFrame, rows: int = 50_000) -> DataFrame:
+    """``table`` to be sent to every executor in a join if it is short; a longer one is shuffled."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that join the same nodes as the links ``a[i]``-``b[i]`` do, at most one per node."""
     nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
