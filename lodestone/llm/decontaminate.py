@@ -10,6 +10,7 @@ of the benchmark item around it are compared with the document word by word.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,57 +19,55 @@ from lodestone.llm.components import sent_if_small, written
 
 WINDOW = 10                    # words of a passage that counts
 _GRAM, _KEEP = 5, 6            # _GRAM + _KEEP - 1 = WINDOW
-_SEGMENT = 4_096               # words of a document searched as one row
-_POSITION_BITS = 13            # enough for a segment and its overlap
+_SEGMENT = 60_000              # words of a document searched as one row
+_POSITION_BITS = 16            # enough for a segment and its overlap
 # Arrays are unfolded with explode_outer: for explode, Spark adds a filter on the array's size
 # below all the steps that build it, and so would build it twice at every step.
 
 
+def bind(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
 def words_of(text: Column) -> Column:
     """Words of a text: runs of letters and digits, A-Z in lower case; everything beyond ASCII counts as a letter."""
-    lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    def lower(word: Column) -> Column:
+        # lower would change other letters too; translate is slow.
+        return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(
+            F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
 
-
-def _beside(a: Column, b: Column, shift: int, combine) -> Column:
-    """Combine each element of ``a`` with the one ``shift`` places on in ``b``, as far as there is one."""
-    n = F.greatest(F.least(F.size(a), F.size(b) - shift), F.lit(0))
-    return F.zip_with(F.slice(a, 1, n), F.slice(b, 1 + shift, n), combine)
+    words = F.split(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    return F.transform(F.array_remove(words, ""), lower)
 
 
 def _segments(rows: DataFrame, kept: list[str]) -> DataFrame:
     """Rows of at most ``_SEGMENT`` windows: ``at`` (words before it), ``words``, with ``n_words`` of the whole text."""
-    n = F.size("words")
-    starts = F.sequence(F.lit(0), F.greatest(n - WINDOW, F.lit(0)), F.lit(_SEGMENT))
-    cut = F.transform(starts, lambda s: F.struct(
-        s.alias("at"), F.slice(F.col("words"), s + 1, _SEGMENT + WINDOW - 1).alias("words")))
-    return (rows.select(*kept, n.cast("long").alias("n_words"), F.explode_outer(cut).alias("segment"))
+    def part(at: Column, words: Column) -> Column:
+        return F.struct(at.alias("at"), words.alias("words"))
+
+    words = F.col("words")
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0)), F.lit(_SEGMENT))
+    cut = F.when(F.size(words) < _SEGMENT + WINDOW, F.array(part(F.lit(0), words))).otherwise(
+        F.transform(starts, lambda s: part(s, F.slice(words, s + 1, _SEGMENT + WINDOW - 1))))
+    return (rows.select(*kept, F.size(words).cast("long").alias("n_words"), F.explode_outer(cut).alias("segment"))
             .select(*kept, "n_words", "segment.at", "segment.words"))
 
 
-def _with_marks(segments: DataFrame) -> DataFrame:
-    """Add ``marks``: the kept hashes of each segment, their lowest bits replaced by the position."""
-    def mixed(a: Column, b: Column) -> Column:
-        return F.xxhash64(a, b)
+def _marks(words: Column) -> Column:
+    """The kept hashes of a segment, their lowest bits replaced by the position.
+
+    Past the end a hash covers fewer words; such marks are surplus and match nothing.
+    """
+    def hashes(w: Column) -> Column:
+        return F.transform(w, lambda first, i: F.shiftleft(F.shiftright(
+            F.xxhash64(first, *[F.get(w, i + k) for k in range(1, _GRAM)]), _POSITION_BITS), _POSITION_BITS)
+            .bitwiseOR(i.cast("long")))
 
-    def smaller(a: Column, b: Column) -> Column:
-        return F.least(a, b)
+    def smallest(h: Column) -> Column:
+        return F.transform(h, lambda first, i: F.least(first, *[F.get(h, i + k) for k in range(1, _KEEP)]))
 
-    steps = {
-        "h1": F.transform("words", lambda w: F.xxhash64(w)),
-        "h2": _beside(F.col("h1"), F.col("h1"), 1, mixed),
-        "h4": _beside(F.col("h2"), F.col("h2"), 2, mixed),
-        "h5": _beside(F.col("h4"), F.col("h1"), 4, mixed),
-        "p1": F.transform("h5", lambda h, i: F.shiftleft(F.shiftright(h, _POSITION_BITS), _POSITION_BITS)
-                          .bitwiseOR(i.cast("long"))),
-        "p2": _beside(F.col("p1"), F.col("p1"), 1, smaller),
-        "p4": _beside(F.col("p2"), F.col("p2"), 2, smaller),
-        "marks": F.array_distinct(_beside(F.col("p4"), F.col("p4"), 2, smaller)),
-    }
-    columns = segments.columns
-    for name, step in steps.items():
-        segments = segments.withColumn(name, step)
-    return segments.select(*columns, "marks")
+    return F.array_distinct(bind(bind(words, hashes), smallest))
 
 
 def _position(mark: Column) -> Column:
@@ -86,8 +85,9 @@ def _item_fingerprints(items: DataFrame) -> DataFrame:
                         F.least(position, F.size("words") - WINDOW))
     windows = F.transform(starts, lambda s: F.struct(
         (position - s).alias("back"), _phrase(F.col("words"), s, WINDOW).alias("phrase")))
-    return (_with_marks(_segments(items.where(F.size("words") >= WINDOW), ["item_id"]))
-            .select("item_id", "words", F.explode_outer("marks").alias("kept"))
+    return (_segments(items.where(F.size("words") >= WINDOW), ["item_id"])
+            .select("item_id", "words", F.explode_outer(_marks(F.col("words"))).alias("kept"))
+            .where(position <= F.size("words") - _GRAM)
             .select(F.shiftright("kept", _POSITION_BITS).alias("mark"), "item_id", windows.alias("windows")))
 
 
@@ -131,8 +131,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     # One row more for each document keeps those without a hit; its key is spread and never matches.
     none = F.lit(None).cast("long")
-    marks = F.when(F.col("at") == 0, F.concat(F.array(none), F.col("marks"))).otherwise(F.col("marks"))
-    sought = (_with_marks(_segments(texts, ["doc_id"]))
+    marks = F.concat(F.when(F.col("at") == 0, F.array(none)).otherwise(F.array().cast("array<long>")),
+                     _marks(F.col("words")))
+    sought = (_segments(texts, ["doc_id"])
               .select("doc_id", "n_words", "at", "words", F.explode_outer(marks).alias("kept"))
               .withColumn("mark", F.coalesce(F.shiftright("kept", _POSITION_BITS), F.xxhash64("doc_id"))))
     start = _position(F.col("kept"))

@@ -50,7 +50,7 @@ NOTICES = [
 
 def _words(text: Column) -> Column:
     """Normalised words of a text; the spellings licence and license are one."""
-    return words_of(F.regexp_replace(text, "([Ll])icence", "$1icense"))
+    return words_of(F.replace(text, F.lit("icence"), F.lit("icense")))
 
 
 def _pairs(words: Column) -> Column:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestone.llm.decontaminate import bind
+
 ROUNDS = 8
 _NAME = r"[\p{L}\p{N}._%+\-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -29,11 +31,6 @@ _DIGITS, _LETTERS, _HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "012345678
 _FIRST_DAY, _DAY_PARTS = "1800-01-01", (400, 365)  # dates are permuted among 400 * 365 days
 
 
-def _bind(value: Column, then) -> Column:
-    """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
-    return F.get(F.transform(F.array(value), then), 0)
-
-
 class Pseudonymiser:
     """Column expressions that replace personal data under a key, or with ``undo`` restore it."""
 
@@ -53,7 +50,7 @@ class Pseudonymiser:
                     moved = F.pmod(v - by if self.undo else v + by, F.get(sizes, i)).cast("int")
                     return F.when((i + number) % 2 == 0, moved).otherwise(v)
                 return F.transform(state, shift)
-            return _bind(digest, shifted)
+            return bind(digest, shifted)
 
         rounds = F.sequence(F.lit(ROUNDS), F.lit(1)) if self.undo else F.sequence(F.lit(1), F.lit(ROUNDS))
         return F.aggregate(rounds, symbols, one_round)
@@ -78,9 +75,9 @@ class Pseudonymiser:
         def replaced(chars: Column) -> Column:
             places = F.filter(chars, lambda c: at(c).isNotNull())
             new = self.permuted(F.transform(places, at), F.transform(places, lambda c: F.length(alphabet(c))), kind)
-            return _bind(new, lambda n: rebuilt(chars, n))
+            return bind(new, lambda n: rebuilt(chars, n))
 
-        return _bind(F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0)), replaced)
+        return bind(F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0)), replaced)
 
     def _card(self, value: Column) -> Column:
         """All digits but the last are permuted; the last keeps its distance from the right check digit."""
@@ -90,7 +87,7 @@ class Pseudonymiser:
             return F.pmod(-F.aggregate(from_right, F.lit(0), lambda s, d: s + F.when(d > 9, d - 9).otherwise(d)), F.lit(10))
 
         body = F.regexp_extract(value, r"(?s)^(.*)\d$", 1)
-        return _bind(self._filled(body, (_DIGITS,), "card"), lambda new: F.concat(
+        return bind(self._filled(body, (_DIGITS,), "card"), lambda new: F.concat(
             new, F.pmod(F.substring(value, -1, 1).cast("int") - check(body) + check(new), F.lit(10)).cast("string")))
 
     def _secret(self, value: Column) -> Column:
@@ -113,7 +110,7 @@ class Pseudonymiser:
             days = F.datediff(F.try_to_timestamp(value, notation).cast("date"), F.lit(_FIRST_DAY).cast("date"))
             parts, size = F.array((days / _DAY_PARTS[1]).cast("int"), F.pmod(days, F.lit(_DAY_PARTS[1]))), _DAY_PARTS
             new = self.permuted(parts, F.array(*map(F.lit, size)), "date")
-            date = _bind(new, lambda n: F.date_add(F.lit(_FIRST_DAY).cast("date"), F.get(n, 0) * size[1] + F.get(n, 1)))
+            date = bind(new, lambda n: F.date_add(F.lit(_FIRST_DAY).cast("date"), F.get(n, 0) * size[1] + F.get(n, 1)))
             return F.when(days.between(0, size[0] * size[1] - 1), F.call_function("date_format", date, notation))
         return F.coalesce(*map(moved, notations), value)
 
@@ -136,7 +133,7 @@ class Pseudonymiser:
             new = F.transform(found, self.pseudonym)
             pairs = F.zip_with(F.split(text, PERSONAL, -1), new, lambda kept, n: F.concat(kept, F.coalesce(n, F.lit(""))))
             return F.when(F.size(found) > 0, F.array_join(pairs, "")).otherwise(text)
-        return F.when(text.rlike("[0-9@]"), _bind(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)), joined)).otherwise(text)
+        return F.when(text.rlike("[0-9@]"), bind(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)), joined)).otherwise(text)
 
 
 def pseudonymise(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
