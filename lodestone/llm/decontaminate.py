@@ -134,7 +134,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     marks = F.concat(F.when(F.col("at") == 0, F.array(none)).otherwise(F.array().cast("array<long>")),
                      _marks(F.col("words")))
     sought = (_segments(texts, ["doc_id"])
-              .select("doc_id", "n_words", "at", "words", F.explode_outer(marks).alias("kept"))
+              .select("doc_id", "n_words", "at", "words", marks.alias("marks"))
+              .select("doc_id", "n_words", "at", "words", F.explode_outer("marks").alias("kept"))
               .withColumn("mark", F.coalesce(F.shiftright("kept", _POSITION_BITS), F.xxhash64("doc_id"))))
     start = _position(F.col("kept"))
     same = F.filter("windows", lambda w: (start >= w["back"]) & (
@@ -142,15 +143,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spans = F.transform(same, lambda w: F.struct(
         (F.col("at") + start - w["back"]).alias("start"), (F.col("at") + start - w["back"] + WINDOW).alias("end")))
     hits = (sought.join(known, "mark", "left").where("item_id IS NOT NULL OR windows IS NOT NULL OR kept IS NULL")
-            .select("doc_id", "n_words", "item_id", F.when(F.col("kept").isNotNull(), spans).alias("spans"))
-            .where("n_words IS NOT NULL AND (spans IS NULL OR size(spans) > 0)"))
+            .select("doc_id", "n_words", "item_id", F.when(F.col("kept").isNotNull(), spans).alias("spans")))
     short = _short_hits(texts, items)
     if short is not None:
         hits = hits.unionByName(short)
 
     found = hits.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_set("spans"))).alias("spans"),
-        F.collect_set(F.when(F.col("spans").isNotNull(), F.col("item_id").cast("string"))).alias("items"))
+        F.collect_set(F.when(F.size("spans") > 0, F.col("item_id").cast("string"))).alias("items"))
     covered = F.aggregate(
         F.array_sort("spans"), F.struct(F.lit(0).alias("words"), F.lit(0).alias("reach")),
         lambda a, s: F.struct((a["words"] + F.greatest(s["end"] - F.greatest(s["start"], a["reach"]), F.lit(0))).alias("words"),
