@@ -37,7 +37,7 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "br
                 "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 _MAIN_WORDS = {"articlebody", "main"}
 #: Scores used for tokens that the labelled pages don't show: words in and outside side parts, and tags.
-DEFAULT_WEIGHTS = {"words": 1.0, "aside": -1.0, "side tag": -1.0, "tag": -0.5}
+DEFAULT_WEIGHTS = {"words": 1.0, "aside": -0.5, "side tag": -0.5, "tag": -0.5}
 _MOST = 3.0
 
 
@@ -132,7 +132,8 @@ def fit_weights(pages: DataFrame, max_pages: int = 2_000) -> dict[str, float]:
     for kind in {k for k, _ in counts}:
         odds = math.log((counts.get((kind, True), 0) + 1) / total[True]) - \
             math.log((counts.get((kind, False), 0) + 1) / total[False])
-        weights[kind] = min(max(odds, 0.1), _MOST) if kind == "words" else max(min(odds, -0.1), -_MOST)
+        least = -_MOST if kind not in ("aside", "side tag") else -0.5  # these never reach the text anyway
+        weights[kind] = min(max(odds, 0.1), _MOST) if kind == "words" else max(min(odds, -0.1), least)
     return weights
 
 
