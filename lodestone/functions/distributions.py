@@ -1,7 +1,7 @@
 """Distribution functions for parameter-sized inputs (coefficient tables, grids).
 
-Spark SQL has no incomplete beta or inverse normal, and these run on a few
-dozen numbers at most, so plain Python is the right tool.
+Spark SQL has neither Student's t nor the inverse normal distribution; these
+run on a few dozen numbers at most.
 """
 
 from __future__ import annotations
@@ -9,67 +9,24 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
+from pyspark import SparkContext
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
 
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def _student(dof: float):
+    """Student's t distribution from the mathematics library that Spark ships with."""
+    jvm = SparkContext.getOrCreate()._jvm
+    return jvm.org.apache.commons.math3.distribution.TDistribution(float(dof))
 
 
 def t_two_sided_p(t: float, dof: float) -> float:
     """Two-sided p-value of Student's t with ``dof`` degrees of freedom."""
     if t is None or math.isnan(t):
         return float("nan")
-    x = dof / (dof + t * t)
-    return betainc(dof / 2.0, 0.5, x)
+    return 2 * _student(dof).cumulativeProbability(-abs(float(t)))
 
 
 def t_quantile(p: float, dof: float) -> float:
-    """Quantile of Student's t by bisection on the CDF."""
-    target = 2 * min(p, 1 - p)
-    lo, hi = 0.0, 1e3
-    for _ in range(200):
-        mid = (lo + hi) / 2
-        if t_two_sided_p(mid, dof) > target:
-            lo = mid
-        else:
-            hi = mid
-    q = (lo + hi) / 2
-    return q if p >= 0.5 else -q
+    return _student(dof).inverseCumulativeProbability(float(p))
 
 
 def normal_two_sided_p(z: float) -> float:

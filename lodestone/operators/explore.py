@@ -64,7 +64,8 @@ def histogram(df: DataFrame, value: str | Column, bins: int = 10,
     keys = list(by)
     data = df.select(*keys, col_of(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
     if value_range is not None:
-        bounds = data.select(*keys).distinct().withColumns(
+        every = data.select(*keys).distinct() if keys else data.sparkSession.range(1).drop("id")
+        bounds = every.withColumns(
             {"_lo": F.lit(float(value_range[0])), "_hi": F.lit(float(value_range[1]))})
     elif shared_edges or not keys:
         row = data.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()

@@ -243,7 +243,7 @@ def _glm_parts(family: str, eta: Column, y: Column, alpha: float,
     """
     if family == "binomial":
         mu = 1 / (1 + F.exp(-eta))
-        var = mu * (1 - mu)
+        var = F.greatest(mu * (1 - mu), F.lit(1e-300))  # not 0 where the classes separate
         w = var
         z = eta + (y - mu) / F.greatest(var, F.lit(1e-12))
         ll = y * F.log(F.greatest(mu, F.lit(1e-300))) + (1 - y) * F.log(
@@ -325,6 +325,9 @@ def fit_glm(df: DataFrame, features: Sequence[str] | Features, label: str, famil
             data.unpersist()
             return None
         dev = g.extra.get("dev", math.inf) if parts is not None else math.inf
+        if family == "binomial" and dev < 1e-8 * g.n:  # every row is predicted for certain: separated classes
+            data.unpersist()
+            return None
         step = np.max(np.abs(new_beta - beta)) if beta is not None else math.inf
         beta = new_beta
         eta = linear_predictor(beta, list(fcols.values()), True)

@@ -10,8 +10,6 @@ skew-join handling.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +26,6 @@ from lodestone.session import run_dir
 from lodestone.sources.files import read_csv, write_csv
 from lodestone.sources.tables import load
 
-log = logging.getLogger(__name__)
-
 CHANNELS = ["contact_me", "book_it", "instant_book"]
 ROOM_TYPES = ["Entire", "Private", "Shared"]
 SEGMENTS = ["contact_channel_first", "room_type", "listing_neighborhood", "country",
@@ -94,15 +90,12 @@ def stay_rule_violation() -> F.Column:
 def clean_inquiries(inquiries: DataFrame, listings: DataFrame, guests: DataFrame) -> DataFrame:
     """The cleaned inquiry table.
 
-    Null party sizes take the mean over all joined rows; that mean and the
-    number of rows the stay rules remove come out of one small aggregate.
+    Null party sizes take the mean over all joined rows. The mean is a scalar
+    subquery, so summaries that don't use the party size never compute it.
     """
     j = joined_inquiries(inquiries, listings, guests)
-    stats = j.agg(F.avg("m_guests").alias("mean_guests"),
-                  F.count_if(stay_rule_violation()).alias("removed")).first()
-    log.info("stay rules remove %s joined inquiry rows", stats["removed"])
-    mean_guests = stats["mean_guests"]
-    j = j.withColumn("m_guests", F.coalesce(F.col("m_guests"), F.lit(mean_guests).cast("double")))
+    mean_guests = j.agg(F.avg("m_guests")).scalar()
+    j = j.withColumn("m_guests", F.coalesce(F.col("m_guests"), mean_guests))
     return j.filter(~stay_rule_violation()).select(*CLEANED_COLUMNS)
 
 
@@ -392,3 +385,32 @@ def listing_conversion_by_review_band(spark: SparkSession, data_dir: str) -> Dat
         F.count(F.lit(1)).alias("n_inquiries"),
         F.count_if(F.col("booked")).alias("n_booked"),
         (F.count_if(F.col("booked")) / F.count(F.lit(1))).alias("booking_share"))
+
+
+# ------------------------------------------------------------------ stage durations and daily activity
+def inquiry_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of the hours from first message to acceptance and on to booking, per channel."""
+    df = cleaned(spark, data_dir)
+    hours = {"to_acceptance": minutes_between("ts_interaction_first", "ts_accepted_at_first") / 60,
+             "to_booking": minutes_between("ts_accepted_at_first", "ts_booking_at") / 60}
+    long = df.select("contact_channel_first", F.explode(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), h.alias("hours")) for stage, h in hours.items()])).alias("s"))
+    by = ["contact_channel_first", "stage"]
+    return quantile_columns(long.select("contact_channel_first", "s.*").filter(F.col("hours").isNotNull()), "hours",
+                            [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by).select(*by, "n", "q25", "q50", "q75")
+
+
+ACTIVITY = {"n_inquiries": "ts_interaction_first", "n_replies": "ts_reply_at_first",
+            "n_acceptances": "ts_accepted_at_first", "n_bookings": "ts_booking_at"}
+
+
+def marketplace_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inquiries, replies, acceptances and bookings on the day each happened; quiet days have zeros."""
+    events = cleaned(spark, data_dir).select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("event"), F.col(ts).cast("date").alias("day")) for name, ts in ACTIVITY.items()])).alias("e"))
+    days = events.select("e.*").filter(F.col("day").isNotNull()).groupBy("day").agg(
+        *[F.count_if(F.col("event") == name).alias(name) for name in ACTIVITY])
+    span = days.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = span.filter(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("day"))
+    return calendar.join(days, "day", "left").select(
+        "day", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ACTIVITY])

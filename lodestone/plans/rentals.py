@@ -247,15 +247,27 @@ def rental_station_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame
     feeds the day totals; the per-(station, hour) rollup is a partial
     aggregate, so no group larger than one station-day is ever held.
     """
-    typed = prepared(spark, data_dir).filter(F.col("rented_bike_count").isNotNull())
+    hours = (one_row_per_hour(prepared(spark, data_dir).filter(F.col("rented_bike_count").isNotNull()))
+             .withColumn("date", F.to_date("date_time")))
     day = Window.partitionBy("station_id", "date")
-    rows = typed.select(
-        "station_id", F.col("hour").cast("int").alias("hour"), "rented_bike_count",
-        F.sum("rented_bike_count").over(day).alias("_total"),
-        F.count_if(F.col("functioning_day") == "No").over(day).alias("_off"))
+    rows = hours.select(
+        "station_id", F.hour("date_time").alias("hour"), "rented_bike_count",
+        F.sum("rented_bike_count").over(day).alias("_total"), F.sum("_off").over(day).alias("_off"))
     rows = rows.filter((F.col("_off") == 0) & (F.col("_total") > 0)).withColumn(
         "share", F.col("rented_bike_count") / F.col("_total"))
     return rows.groupBy("station_id", "hour").agg(
         F.count(F.lit(1)).alias("n_days"), F.avg("share").alias("mean_share"),
         F.stddev_samp("share").alias("std_share"),
         F.avg("rented_bike_count").alias("mean_count"))
+
+
+def rental_hour_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Functioning station-hours over three standard deviations from their station, season and hour of day."""
+    hours = (prepared(spark, data_dir).filter(F.col("functioning_day") == "Yes")
+             .groupBy("station_id", "season", "date_time").agg(F.max("rented_bike_count").alias("rented_bike_count")))
+    usual = Window.partitionBy("station_id", "season", F.hour("date_time"))
+    scored = hours.withColumns({"mean_count": F.avg("rented_bike_count").over(usual),
+                                "std_count": F.stddev_samp("rented_bike_count").over(usual)})
+    z = F.try_divide(F.col("rented_bike_count") - F.col("mean_count"), F.col("std_count"))
+    return scored.withColumn("z", z).filter(F.abs("z") > 3).select(
+        "station_id", "date_time", "season", "rented_bike_count", "mean_count", "std_count", "z")

@@ -159,10 +159,13 @@ FROM k GROUP BY temp_band, rain, snow
 """
 
 RENTAL_STATION_HOUR_PROFILE_SQL = "WITH " + TYPED_RENTALS_CTE + r""",
-d AS (SELECT station_id, CAST(hour AS INTEGER) AS hour, rented_bike_count,
-             sum(rented_bike_count) OVER (PARTITION BY station_id, date) AS total,
-             count(*) FILTER (WHERE functioning_day = 'No') OVER (PARTITION BY station_id, date) AS off
-      FROM p WHERE rented_bike_count IS NOT NULL)
+h AS (SELECT station_id, date_time, max(rented_bike_count) AS rented_bike_count,
+             max(CAST(functioning_day = 'No' AS INTEGER)) AS off
+      FROM p WHERE rented_bike_count IS NOT NULL GROUP BY ALL),
+d AS (SELECT station_id, CAST(hour(date_time) AS INTEGER) AS hour, rented_bike_count,
+             sum(rented_bike_count) OVER (PARTITION BY station_id, CAST(date_time AS DATE)) AS total,
+             sum(off) OVER (PARTITION BY station_id, CAST(date_time AS DATE)) AS off
+      FROM h)
 SELECT station_id, hour, CAST(count(*) AS BIGINT) AS n_days,
        avg(rented_bike_count / total) AS mean_share,
        stddev_samp(rented_bike_count / total) AS std_share,
