@@ -28,6 +28,10 @@ SHARD = ("part long, shard long, n_ids long, doc_ids array<long>, doc_lengths ar
          "planes array<binary>, zeros array<long>, ones_before array<binary>")
 
 
+def _narrow(digits: int) -> type:
+    return np.uint16 if digits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """A sequence of ids below 2^32 with access, counting and lookup on its compressed form."""
 
@@ -40,8 +44,9 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         digits = max(1, int(ids.max(initial=0)).bit_length())
         planes, zeros, before = [], [], []
+        ids = ids.astype(_narrow(digits))
         for digit in reversed(range(digits)):
-            ones = (ids >> np.uint32(digit)) & np.uint32(1) == 1
+            ones = (ids & ids.dtype.type(1 << digit)) != 0
             counts = np.add.reduceat(ones, np.arange(0, len(ones), _BLOCK), dtype=np.uint32) if len(ones) else []
             before.append(np.concatenate([[0], np.cumsum(counts)]).astype(np.uint32).tobytes())
             planes.append(np.packbits(ones).tobytes())
@@ -107,13 +112,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        out = np.zeros(self.length, np.uint32)
+        kind = _narrow(len(self.planes))
+        out = np.zeros(self.length, kind)
         for plane in reversed(range(len(self.planes))):
             ones = np.unpackbits(self._bits[plane], count=self.length).astype(bool)
-            behind, out = out, np.empty(self.length, np.uint32)
+            behind, out = out, np.empty(self.length, kind)
             out[~ones] = behind[:self.zeros[plane]]
-            out[ones] = behind[self.zeros[plane]:] | np.uint32(1 << (len(self.planes) - 1 - plane))
-        return out
+            out[ones] = behind[self.zeros[plane]:] | kind(1 << (len(self.planes) - 1 - plane))
+        return out.astype(np.uint32)
 
 
 def _shard(part: int, shard: int, doc_ids: list, texts_ids: list[np.ndarray]) -> pd.DataFrame:

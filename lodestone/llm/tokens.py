@@ -13,7 +13,7 @@ from itertools import chain, repeat
 
 import numpy as np
 
-_DOUBLE_SPACE = re.compile(r" \s")
+_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _JOINED = 200
 
 
@@ -21,8 +21,8 @@ class ChunkEncoder:
     """Encodes texts to token ids, remembering the ids of chunks seen before.
 
     ``max_chunks`` bounds the memory; chunks met after that are encoded anew
-    in every batch. Texts with runs of white space are encoded as a whole,
-    because there a cut at a space could change the ids.
+    in every batch. Texts with runs of white space, or a space at the end, are encoded as a
+    whole, because there a cut at a space could change the ids.
     """
 
     def __init__(self, path: str, max_chunks: int = 700_000):
@@ -32,6 +32,12 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._max_chunks = max_chunks
+        # Bytes of text that each id stands for, spaces not counted.
+        ending = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        vocabulary = self._tokenizer.get_vocab()
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self._bytes[i] = len(token.removesuffix(ending).replace("\u0120", ""))
         self._forget()
 
     def _forget(self) -> None:
@@ -44,24 +50,31 @@ class ChunkEncoder:
         return [np.array(e.ids, np.uint32)
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _sizes(self, chunks: list[str]) -> np.ndarray:
+        """Bytes of each chunk after normalisation, spaces not counted; fewer sizes if a chunk has the separator."""
+        text = "\x1e".join(chunks)
+        normalizer = self._tokenizer.normalizer
+        data = np.frombuffer((normalizer.normalize_str(text) if normalizer else text).encode(), np.uint8)
+        ends = np.append(np.flatnonzero(data == 0x1E), len(data))
+        before = np.concatenate([[0], np.cumsum((data != 0x20) & (data != 0x1E))])
+        return np.diff(before[ends], prepend=0)
+
     def _chunk_ids(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of chunks that each follow a space, one after another, and their counts."""
-        joined = [chunks[i:i + _JOINED] for i in range(0, len(chunks), _JOINED)]
-        encoded = self._tokenizer.encode_batch([" " + " ".join(part) for part in joined],
-                                               add_special_tokens=False)
-        ids, counts = [], []
-        for part, e in zip(joined, encoded):
-            spaces = np.cumsum([0] + [len(c) + 1 for c in part[:-1]])
-            begins = np.fromiter((o[0] for o in e.offsets), np.int64, len(e.ids))
-            ids.append(np.array(e.ids, np.uint32))
-            counts.append(np.bincount(np.searchsorted(spaces, begins, side="right") - 1,
-                                      minlength=len(part)))
-        return np.concatenate(ids), np.concatenate(counts)
+        joined = [" " + " ".join(chunks[i:i + _JOINED]) for i in range(0, len(chunks), _JOINED)]
+        ids = np.concatenate(self._whole(joined))
+        sizes, covered = self._sizes(chunks), self._bytes[ids]
+        if len(sizes) != len(chunks) or not sizes.all() or sizes.sum() != covered.sum():
+            alone = [self._whole([" " + c])[0] for c in chunks]  # where ids can't be told apart by length
+            return np.concatenate(alone), np.array([len(i) for i in alone])
+        begins = np.cumsum(covered) - covered
+        owner = np.searchsorted(np.cumsum(sizes) - sizes, begins, side="right") - 1
+        return ids, np.bincount(owner, minlength=len(chunks))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, as ``Tokenizer.encode`` gives them without special tokens."""
         out: list[np.ndarray | None] = [None] * len(texts)
-        simple = [i for i, t in enumerate(texts) if not _DOUBLE_SPACE.search(t)]
+        simple = [i for i, t in enumerate(texts) if not _LOOSE_SPACE.search(t)]
         odd = sorted(set(range(len(texts))) - set(simple))
         for i, ids in zip(odd, self._whole([texts[i] for i in odd])):
             out[i] = ids
