@@ -29,23 +29,35 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 def balanced_windows(sizes: list[int], windows: int) -> list[list[int]]:
     """Indexes of ``sizes`` in ``windows`` groups with near-equal sums."""
+    if not sizes:
+        return []
     heap = []
     for i, size in enumerate(sizes):
         sums = np.zeros(windows, np.int64)
         sums[0] = size
-        heap.append((-size, i, sums, [[i]] + [[] for _ in range(windows - 1)]))
+        heap.append((-size, i, sums))
     heapq.heapify(heap)
-    serial = len(sizes)
+    merges: list[tuple[int, int, np.ndarray]] = []
     while len(heap) > 1:
-        _, _, a, in_a = heapq.heappop(heap)
-        _, _, b, in_b = heapq.heappop(heap)
-        sums = a + b[::-1]
+        _, a, sums_a = heapq.heappop(heap)
+        _, b, sums_b = heapq.heappop(heap)
+        sums = sums_a + sums_b[::-1]
         order = np.argsort(-sums, kind="stable")
-        members = [in_a[i] + in_b[windows - 1 - i] for i in order]
         sums = sums[order] - sums[order[-1]]
-        serial += 1
-        heapq.heappush(heap, (-int(sums[0]), serial, sums, members))
-    return heap[0][3] if heap else []
+        heapq.heappush(heap, (-int(sums[0]), len(sizes) + len(merges), sums))
+        merges.append((a, b, order))
+
+    # From the last merge back to the first: the final window of each window of a partial partition.
+    final = {heap[0][1]: np.arange(windows)}
+    for node in reversed(range(len(merges))):
+        a, b, order = merges[node]
+        of_a = np.empty(windows, np.int64)
+        of_a[order] = final.pop(len(sizes) + node)
+        final[a], final[b] = of_a, of_a[::-1]
+    found: list[list[int]] = [[] for _ in range(windows)]
+    for i in range(len(sizes)):
+        found[final[i][0]].append(i)
+    return found
 
 
 def windows_within(sizes: list[int], capacity: int) -> list[list[int]]:
