@@ -40,6 +40,31 @@ def eligibility_continuous_members(spark: SparkSession, data_dir: str) -> DataFr
         F.first("_ok").alias("continuous"))
 
 
+def covered_stretches(spans: DataFrame) -> DataFrame:
+    """``first`` and ``last`` day of stretches that cover each day of a person and sponsor once.
+
+    An open span runs to the latest day in the table; one that ends before it
+    starts covers nothing. Each span keeps only the days after all earlier ones.
+    """
+    latest = spans.agg(F.greatest(F.max("date"), F.max("elig_end_date"))).scalar()
+    ends = (spans.withColumn("last", F.coalesce("elig_end_date", latest)).filter("date <= last")
+            .groupBy(*KEYS, "date").agg(F.max("last").alias("last")))
+    before = Window.partitionBy(*KEYS).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    return (ends.withColumn("first", F.greatest("date", F.date_add(F.max("last").over(before), 1)))
+            .filter("first <= last").select(*KEYS, "first", "last"))
+
+
+def sponsor_yearly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and member-days that each sponsor covered in each calendar year."""
+    spans = load(spark, data_dir, "eligibility").withColumn("sponsor_name", F.trim("sponsor_name"))
+    years = F.sequence(F.trunc("first", "year"), F.trunc("last", "year"), F.expr("INTERVAL 1 YEAR"))
+    days = F.datediff(F.least("last", F.date_add(F.add_months("year", 12), -1)), F.greatest("first", "year")) + 1
+    per_person = (covered_stretches(spans).select("*", F.explode(years).alias("year"))
+                  .groupBy(*KEYS, "year").agg(F.sum(days).alias("days")))
+    return per_person.groupBy("sponsor_name", "year").agg(
+        F.count(F.lit(1)).alias("n_members"), F.sum("days").cast("long").alias("member_days"))
+
+
 ELIGIBILITY_PREVIOUS_END_SQL = r"""
 WITH s AS (SELECT *, lag(elig_end_date) OVER (PARTITION BY person_id, sponsor_name
                                               ORDER BY date, elig_end_date NULLS LAST) AS prev_end
@@ -58,3 +83,14 @@ SELECT person_id, sponsor_name, CAST(count(*) AS BIGINT) AS n_spans,
        sum(break_in_elig) <= 1 AS continuous
 FROM p GROUP BY person_id, sponsor_name
 """
+
+SPONSOR_YEARLY_COVERAGE_SQL = r"""
+WITH latest AS (SELECT greatest(max(date), max(elig_end_date)) AS day FROM eligibility),
+covered AS (SELECT DISTINCT person_id, trim(sponsor_name) AS sponsor_name,
+                   unnest(generate_series(CAST(date AS TIMESTAMP), CAST(coalesce(elig_end_date, latest.day) AS TIMESTAMP),
+                                          INTERVAL 1 DAY)) AS day
+            FROM eligibility, latest)
+SELECT sponsor_name, CAST(date_trunc('year', day) AS DATE) AS year,
+       count(DISTINCT person_id) AS n_members, count(*) AS member_days
+FROM covered GROUP BY ALL
+"""

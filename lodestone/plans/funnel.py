@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lodestone.functions.columns import (clamp_min, days_between, first_token,
                                          minutes_between, strip_chars, to_day)
+from lodestone.functions.distributions import t_two_sided_p
 from lodestone.operators.aggregate import (conversion_by_segment, conversion_long, crosstab,
                                            describe, key_check, pivot_table, profile_table,
                                            share_of_total, unpivot_columns, value_counts)
@@ -414,3 +415,35 @@ def marketplace_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = span.filter(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("day"))
     return calendar.join(days, "day", "left").select(
         "day", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ACTIVITY])
+
+
+# ------------------------------------------------------------------ differences between booked and unbooked
+DIFFERENCE_MEASURES = ["d2checkin", "total_reviews", "los"]
+
+
+def welch_test(n1: int, mean1: float, var1: float, n2: int, mean2: float, var2: float
+               ) -> tuple[float | None, float | None, float | None]:
+    """t value, degrees of freedom and two-sided p of Welch's test; nulls where it is undefined."""
+    if n1 < 2 or n2 < 2 or var1 == var2 == 0:
+        return None, None, None
+    v1, v2 = var1 / n1, var2 / n2
+    t = (mean1 - mean2) / (v1 + v2) ** 0.5
+    df = (v1 + v2) ** 2 / (v1 ** 2 / (n1 - 1) + v2 ** 2 / (n2 - 1))
+    return t, df, t_two_sided_p(t, df)
+
+
+def booked_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do booked and unbooked inquiries differ in lead time, listing reviews and length of stay?
+
+    One aggregate gives counts, means and variances; the tests need no more.
+    """
+    groups = [(m, F.when(F.col("booked") == flag, F.col(m).cast("double")))
+              for m in DIFFERENCE_MEASURES for flag in (True, False)]
+    sums = list(cleaned(spark, data_dir).agg(*[f(c).alias(f"{i}_{f.__name__}") for i, (_, c) in enumerate(groups)
+                                               for f in (F.count, F.avg, F.var_samp)]).first())
+    rows = []
+    for i, measure in enumerate(DIFFERENCE_MEASURES):
+        n1, mean1, var1, n2, mean2, var2 = sums[6 * i:6 * i + 6]
+        rows.append((measure, n1, n2, mean1, mean2, *welch_test(n1, mean1, var1, n2, mean2, var2)))
+    return spark.createDataFrame(rows, "measure string, n_booked long, n_unbooked long, mean_booked double, "
+                                       "mean_unbooked double, t_value double, df double, p_value double")

@@ -7,16 +7,22 @@ split statistics) or MLlib; only parameters come back.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestone.functions.distributions import t_quantile
 from lodestone.operators.explore import (box_outliers, kernel_density, pair_grid, prob_grid,
                                          qq_normal, qq_two_sample, regression_line)
 from lodestone.operators.features import repeated_kfold, standardize
 from lodestone.operators.figs import cv_choose, grow_jointly
-from lodestone.operators.linear import fit_glm, fit_ols, gram, lasso_from_gram, squared_error_from_gram
-from lodestone.operators.metrics import classification_report
+from lodestone.operators.linear import (Gram, fit_glm, fit_ols, glm_mean, gram, lasso_from_gram, ols_from_gram,
+                                        squared_error_from_gram)
+from lodestone.operators.metrics import classification_metrics, classification_report
 from lodestone.operators.shrinkage import node_stats, shrunk_leaf_values
 from lodestone.operators.text import knn_topk, majority_vote
 from lodestone.operators.trees import fit_classifier, leaf_rules, predicted_label
@@ -89,8 +95,11 @@ OLS_SCHEMA = ("term string, estimate double, std_error double, t_value double, p
               "r_squared double")
 
 
-def specimen_mass_ols_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """mass ~ flipper * species on standardised mass and flipper, Frostcrest as baseline."""
+def mass_model_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, F.Column]]:
+    """Rows with standardised ``mass`` and ``flipper``, and the terms of mass ~ flipper * species.
+
+    The terms come in order: flipper, the species, then their interactions.
+    """
     df = specimens(spark, data_dir).dropna(subset=["body_mass_g", "flipper_length_mm"])
     df = standardize(df, ["body_mass_g", "flipper_length_mm"], {"body_mass_g": "mass",
                                                                "flipper_length_mm": "flipper"})
@@ -99,11 +108,48 @@ def specimen_mass_ols_interaction(spark: SparkSession, data_dir: str) -> DataFra
         feats[f"species[{s}]"] = (F.col("species") == s).cast("double")
     for s in OTHER_SPECIES:
         feats[f"flipper:species[{s}]"] = F.col("flipper") * (F.col("species") == s).cast("double")
+    return df, feats
+
+
+def specimen_mass_ols_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """mass ~ flipper * species on standardised mass and flipper, Frostcrest as baseline."""
+    df, feats = mass_model_rows(spark, data_dir)
     fit = fit_ols(df, feats, "mass")
     rows = [] if fit is None else [r[:6] for r in fit.rows()]
     return spark.createDataFrame(rows, OLS_SCHEMA)
 
 
+# Formula and how many of the model's terms, after the intercept, it uses.
+MASS_FORMULAS = {"flipper": 1, "flipper + species": 1 + len(OTHER_SPECIES),
+                 "flipper * species": 1 + 2 * len(OTHER_SPECIES)}
+
+
+def specimen_mass_formula_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three nested body-mass formulas with 95% intervals, R², F statistic and AIC.
+
+    The formulas nest, so the cross-products of the largest, from one pass over
+    the rows, hold those of the others. A formula with linearly dependent terms
+    gives no rows.
+    """
+    df, feats = mass_model_rows(spark, data_dir)
+    full = gram(df, feats, F.col("mass"))
+    rows = []
+    for formula, terms in MASS_FORMULAS.items():
+        p = terms + 1
+        fit = ols_from_gram(Gram(full.names[:p], full.xtwx[:p, :p], full.xtwz[:p], full.ztwz, full.sum_w, full.n))
+        if fit is None:
+            continue
+        tss = full.ztwz - full.xtwz[0] ** 2 / full.n
+        f_statistic = (tss - fit.rss) / terms / (fit.rss / fit.dof) if fit.rss else math.inf
+        aic = fit.n * (math.log(2 * math.pi * fit.rss / fit.n) + 1) + 2 * p if fit.rss else -math.inf
+        reach = t_quantile(0.975, fit.dof) * fit.std_error
+        rows += [(formula, fit.terms[i], float(fit.estimate[i]), float(fit.estimate[i] - reach[i]),
+                  float(fit.estimate[i] + reach[i]), fit.n, float(fit.r_squared), float(f_statistic), float(aic))
+                 for i in range(1, p)]
+    return spark.createDataFrame(rows, "formula string, term string, estimate double, ci_low double, ci_high double, "
+                                       "n long, r_squared double, f_statistic double, aic double")
+
+
 LASSO_FEATURES = ["bill_length_mm", "bill_depth_mm", "flipper_length_mm"]
 
 
@@ -146,6 +192,49 @@ def specimen_mass_lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "w_bill_length double, w_bill_depth double, w_flipper double")
 
 
+def _gram_sum(parts: list[Gram]) -> Gram:
+    return Gram(parts[0].names, sum(g.xtwx for g in parts), sum(g.xtwz for g in parts),
+                sum(g.ztwz for g in parts), sum(g.sum_w for g in parts), sum(g.n for g in parts))
+
+
+# A row's fold in each repeat: the remainder of its id by this number, then by 10.
+REPEAT_MODULI = [101, 103, 107]
+
+
+def specimen_mass_lasso_repeated_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error of each lasso penalty over ten folds repeated three times.
+
+    One pass gathers the cross-products of every fold, from which all models
+    are fitted; a second pass sums the absolute errors of all penalties.
+    """
+    folds = F.array(*[(F.pmod(F.pmod(F.col(ID), F.lit(m)), F.lit(10)) + 10 * i).cast("int")
+                      for i, m in enumerate(REPEAT_MODULI)])
+    df = (complete(specimens(spark, data_dir))
+          .select(*LASSO_FEATURES, "body_mass_g", F.explode(folds).alias("fold")))
+    per_fold = gram(df, {c: F.col(c) for c in LASSO_FEATURES}, F.col("body_mass_g"), by="fold")
+    weights = {}  # per fold, one row of weights for each penalty
+    for fold in per_fold:
+        others = [g for k, g in per_fold.items() if k // 10 == fold // 10 and k != fold]
+        if others:
+            train = _gram_sum(others)
+            weights[fold] = np.array([lasso_from_gram(train, a) for a in LASSO_ALPHAS])
+
+    def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for fold, rows in batch.groupby("fold"):
+                if fold in weights:
+                    predicted = weights[fold][:, :1] + weights[fold][:, 1:] @ rows[LASSO_FEATURES].to_numpy().T
+                    off = np.abs(predicted - rows["body_mass_g"].to_numpy()).sum(axis=1)
+                    yield pd.DataFrame({"fold": fold, "alpha": LASSO_ALPHAS, "off": off, "n": len(rows)})
+
+    scores = (df.mapInPandas(errors, "fold int, alpha double, off double, n long")
+              .groupBy("alpha", "fold").agg((F.sum("off") / F.sum("n")).alias("mae"))
+              .groupBy("alpha").agg(F.avg("mae").alias("mae")))
+    best = F.struct("mae", "alpha")
+    return scores.crossJoin(F.broadcast(scores.agg(F.min(best).alias("_best")))).select(
+        "alpha", "mae", (F.col("alpha") == F.col("_best.alpha")).alias("best"))
+
+
 def specimen_sex_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     df = specimens(spark, data_dir).dropna(subset=MEASURES + ["sex"])
     df = standardize(df, MEASURES).withColumn("_male", (F.col("sex") == "male").cast("double"))
@@ -154,6 +243,24 @@ def specimen_sex_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, estimate double")
 
 
+def specimen_sex_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the logistic sex classifier on held-out specimens.
+
+    Means and deviations for scaling come from the training rows alone. Without
+    a finite optimum, or without held-out rows, there is no report row.
+    """
+    df = specimens(spark, data_dir).dropna(subset=MEASURES + ["sex"]).withColumn("male", F.col("sex") == "male")
+    train = df.filter(~is_query())
+    stats = train.agg(*[f(m).alias(f"{f.__name__}_{m}") for m in MEASURES for f in (F.avg, F.stddev)]).first()
+    # A measurement that never varies in training tells nothing.
+    scaled = {m: (F.col(m) - stats[f"avg_{m}"]) / stats[f"stddev_{m}"] for m in MEASURES if stats[f"stddev_{m}"]}
+    fit = fit_glm(train, scaled, "male", "binomial") if scaled else None
+    tested = df.filter(is_query() if fit else F.lit(False))
+    male = glm_mean(fit, scaled) > 0.5 if fit else F.lit(False)
+    return (classification_metrics(tested.withColumn("predicted", male), "male", "predicted", True)
+            .filter("n > 0").withColumnRenamed("n", "n_test"))
+
+
 # ------------------------------------------------------------------ nearest neighbours
 KNN_FEATURES = ["bill_length_mm", "bill_depth_mm", "flipper_length_mm"]
 

@@ -10,6 +10,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     ("eligibility_previous_end", coverage.ELIGIBILITY_PREVIOUS_END_SQL),
     ("eligibility_continuous_members", coverage.ELIGIBILITY_CONTINUOUS_MEMBERS_SQL),
+    ("sponsor_yearly_coverage", coverage.SPONSOR_YEARLY_COVERAGE_SQL),
 ]
 
 
