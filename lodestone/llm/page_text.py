@@ -29,13 +29,16 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code
            "font", "i", "img", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span",
            "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Elements around the main text, and words in a class, id or role that name such parts.
-_ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+_ASIDE = {"nav", "footer", "aside", "menu", "dialog"}
 _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
                 "comments", "complementary", "contentinfo", "cookie", "cookies", "consent", "disqus", "footer",
                 "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
                 "popup", "promo", "related", "replies", "respond", "share", "sharing", "sidebar", "social",
                 "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-_MAIN_WORDS = {"articlebody", "main"}
+# Of these, the words that also name the layout of a page or of its text.
+_LAYOUT_WORDS = {"sidebar", "widget"}
+# Labels such as has-sidebar and noAds tell about a part what it has, not what it is.
+_HAS = re.compile(r"(?<![a-z])(?:has|no|non|with|without)[-_]\S*")
 #: Scores used for tokens that the labelled pages don't show: words in and outside side parts, and tags.
 DEFAULT_WEIGHTS = {"words": 1.0, "aside": -0.5, "side tag": -0.5, "tag": -0.5}
 _MOST = 3.0
@@ -43,63 +46,124 @@ _MOST = 3.0
 
 def _names(attributes: str) -> set[str]:
     found = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)) if attributes else ""
-    return set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower())) | (
+    if not found:
+        return set()
+    return set(re.findall(r"[a-z]+", _HAS.sub(" ", re.sub(r"([a-z])([A-Z])", r"\1-\2", found).lower()))) | (
         {"articlebody"} if "articlebody" in found.lower() else set())
 
 
+class _Element:
+    """An element of a page: what its tag says about it, and what the rest of the page makes of it."""
+
+    __slots__ = ("name", "up", "beside", "layout", "marked", "words", "aside", "main")
+
+    def __init__(self, name: str, up: _Element | None, attributes: str):
+        self.name, self.up = name, up
+        labels = _names(attributes)
+        side = labels & _ASIDE_WORDS if name not in ("body", "html", "article", "main") else set()
+        self.beside = name in _ASIDE or name == "form" or bool(side)
+        self.layout = name not in _ASIDE and side <= _LAYOUT_WORDS
+        # 3: main content anywhere, 2: unless in a side part, 1: so too, but perhaps a comment or an advert
+        self.marked = (3 if name == "main" or "articlebody" in labels else
+                       1 if name == "article" and labels & _ASIDE_WORDS else
+                       2 if name == "article" or "main" in labels and not self.beside else 0)
+        self.words = 0
+        self.aside = self.main = False
+
+
 class _Token:
     """A tag or a run of text, with the part of the page it stands in."""
 
-    __slots__ = ("kind", "text", "breaks", "aside", "main")
+    __slots__ = ("kind", "text", "breaks", "count", "aside", "main")
+
+    def __init__(self, kind: str, text: str, breaks: bool, count: int, aside: bool, main: bool):
+        self.kind, self.text, self.breaks, self.count, self.aside, self.main = kind, text, breaks, count, aside, main
+
+
+def _wrappers(elements: list[_Element]) -> set[_Element]:
+    """Elements that look like side parts but stand around the main content.
+
+    They are those around the longest element marked as main content, if it has
+    more words than all that is in no side part; without such marks, forms and
+    parts with a layout's name that hold over half of the page's words.
+    """
+    total = {e: e.words for e in elements}
+    for e in reversed(elements[1:]):
+        total[e.up] += total[e]
+    firm: set[_Element] = set()
+    for e in elements[1:]:
+        e.aside = e.up.aside or e.beside
+        if e.up in firm or e.name in _ASIDE:
+            firm.add(e)
+    plain = sum(e.words for e in elements if not e.aside)
+    content = max((e for e in elements if e.marked > 2 or e.marked > 1 and e not in firm), key=total.get, default=None)
+    found: set[_Element] = set()
+    if content is None:
+        return {e for e in elements if e.beside and e.layout and 2 * total[e] > total[elements[0]]}
+    if content.aside and (content.marked > 2 or total[content] > plain):
+        while content is not None:
+            found.add(content)
+            content = content.up
+    return found
 
-    def __init__(self, kind: str, text: str, breaks: bool, aside: bool, main: bool):
-        self.kind, self.text, self.breaks, self.aside, self.main = kind, text, breaks, aside, main
+
+def _place(elements: list[_Element]) -> None:
+    """Decide for all elements whether they are side parts or main content."""
+    around = _wrappers(elements) if any(e.beside for e in elements) else set()
+    for e in elements[1:]:
+        # A page's own header is a side part; the header of an article holds its title.
+        e.aside = e.marked < 3 and e not in around and (
+            e.up.aside or e.beside or e.name == "header" and not e.up.main)
+        e.main = e.up.main or e.marked > 0 and not e.aside
 
 
-def page_tokens(html: str) -> Iterator[_Token]:
+def page_tokens(html: str) -> list[_Token]:
     """Tags and text runs of a page; comments, scripts and the like are left out."""
-    open_tags: list[tuple[str, bool, bool]] = []  # name, whether aside, whether main content
+    elements = [_Element("", None, "")]
+    path = elements[:]  # open elements
+    found: list[tuple[str, str, int, _Element]] = []  # name, text, count, element
     at = 0
+
+    def add_text(text: str) -> None:
+        text = unescape(text)
+        count = len(text.split())
+        path[-1].words += count
+        found.append(("", text, count, path[-1]))
+
     for m in _TOKEN.finditer(html):
         if m.start() < at:
             continue
-        aside = bool(open_tags) and open_tags[-1][1]
-        main = bool(open_tags) and open_tags[-1][2]
         if m.start() > at:
-            yield _Token("aside" if aside else "words", unescape(html[at:m.start()]), False, aside, main)
+            add_text(html[at:m.start()])
         at = m.end()
         name = (m[2] or "").lower()
         if not name:
             continue
         if m[1]:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == name:
-                    del open_tags[depth:]
+            found.append(("/" + name, "", 1, path[-1]))
+            for depth in range(len(path) - 1, 0, -1):
+                if path[depth].name == name:
+                    del path[depth:]
                     break
-            yield _Token("side tag" if aside else "/" + name, "", name not in _INLINE, aside, main)
             continue
         if name in _RAW and not m[3].endswith("/"):
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        words = _names(m[3])
-        # A page's own header is a side part; the header of an article holds its title.
-        beside = (aside or name in _ASIDE or name == "header" and not main
-                  or bool(words & _ASIDE_WORDS) and name not in ("body", "html", "article", "main"))
-        inner = main or name in ("article", "main") or bool(words & _MAIN_WORDS)
-        yield _Token("side tag" if beside else name, "", name not in _INLINE, beside, main)
-        if name == "p" and open_tags and open_tags[-1][0] == "p":
-            open_tags.pop()
+        if name == "p" and path[-1].name == "p":
+            path.pop()
+        elements.append(_Element(name, path[-1], m[3]))
+        found.append((name, "", 1, elements[-1]))
         if name not in _VOID and not m[3].endswith("/"):
-            open_tags.append((name, beside, inner))
+            path.append(elements[-1])
     if at < len(html):
-        aside = bool(open_tags) and open_tags[-1][1]
-        yield _Token("aside" if aside else "words", unescape(html[at:]), False, aside,
-                     bool(open_tags) and open_tags[-1][2])
-
+        add_text(html[at:])
 
-def _count(token: _Token) -> int:
-    return len(token.text.split()) if token.kind in ("words", "aside") else 1
+    _place(elements)
+    return [_Token("aside" if e.aside else "words", text, False, count, e.aside, e.main) if not name else
+            _Token("side tag" if e.aside else name, "", name.lstrip("/") not in _INLINE, count, e.aside,
+                   (e if name[0] == "/" else e.up).main)
+            for name, text, count, e in found]
 
 
 def fit_weights(pages: DataFrame, max_pages: int = 2_000) -> dict[str, float]:
@@ -114,11 +178,11 @@ def fit_weights(pages: DataFrame, max_pages: int = 2_000) -> dict[str, float]:
         for batch in batches:
             found: dict[tuple[str, bool], int] = {}
             for html in batch["html"]:
-                tokens = list(page_tokens(html))
+                tokens = page_tokens(html)
                 if any(t.main for t in tokens):
                     for t in tokens:
                         inside = t.main and not t.aside and t.kind not in ("/article", "/main")
-                        found[t.kind, inside] = found.get((t.kind, inside), 0) + _count(t)
+                        found[t.kind, inside] = found.get((t.kind, inside), 0) + t.count
             yield pd.DataFrame([(k, i, n) for (k, i), n in found.items()], columns=["kind", "inside", "n"])
 
     picked = pages.where("html IS NOT NULL").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
@@ -151,8 +215,8 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """Text blocks of the best stretch of a page, joined by blank lines; side parts within it are left out."""
-    tokens = list(page_tokens(html))
-    start, end = best_stretch([weights.get(t.kind, weights["tag"]) * _count(t) for t in tokens])
+    tokens = page_tokens(html)
+    start, end = best_stretch([weights.get(t.kind, weights["tag"]) * t.count for t in tokens])
     blocks, parts = [], []
     for t in tokens[start:end]:
         if t.breaks:

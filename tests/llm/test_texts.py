@@ -79,6 +79,21 @@ def test_page_text(spark):
     assert main_text("plain < 5 words <b", DEFAULT_WEIGHTS) == "plain < 5 words"
 
 
+STORY = "<h1>Of old towns</h1><p>The first words of the story.</p><p>And a few more of them.</p>"
+TOLD = "Of old towns\n\nThe first words of the story.\n\nAnd a few more of them."
+
+
+def test_wrappers_that_look_like_side_parts_keep_the_text():
+    menu = "<nav><a href=/>Home</a> <a href=/b>Books</a></nav>"
+    for page in [f"<div class='content has-sidebar'>{STORY}</div>", f"<div class='noSidebar'>{STORY}</div>",
+                 f"<div class='sidebar-right'><article>{STORY}</article></div>", f"<div class='elementor-widget'>{STORY}</div>",
+                 f"<form id=aspnetForm>{menu}<div>{STORY}</div></form>", f"<form>{menu}<main>{STORY}</main></form>",
+                 f"<div class='share-page'><div itemprop=articleBody>{STORY}</div></div>",
+                 f"<article>{STORY}</article><div id=comments><article class=comment><p>I like the towns</article></div>",
+                 f"<div>{STORY}</div><aside><article><p>Another story of towns</p></article></aside>"]:
+        assert main_text(f"<body>{menu}{page}<footer>All of us</footer></body>", DEFAULT_WEIGHTS) == TOLD, page
+
+
 def test_best_stretch_matches_brute_force():
     random = np.random.default_rng(0)
     for _ in range(200):
