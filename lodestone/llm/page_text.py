@@ -55,7 +55,7 @@ def _names(attributes: str) -> set[str]:
 class _Element:
     """An element of a page: what its tag says about it, and what the rest of the page makes of it."""
 
-    __slots__ = ("name", "up", "beside", "layout", "marked", "words", "aside", "main")
+    __slots__ = ("name", "up", "beside", "layout", "marked", "words", "aside", "main", "within")
 
     def __init__(self, name: str, up: _Element | None, attributes: str):
         self.name, self.up = name, up
@@ -68,16 +68,17 @@ class _Element:
                        1 if name == "article" and labels & _ASIDE_WORDS else
                        2 if name == "article" or "main" in labels and not self.beside else 0)
         self.words = 0
-        self.aside = self.main = False
+        self.aside = self.main = self.within = False
 
 
 class _Token:
     """A tag or a run of text, with the part of the page it stands in."""
 
-    __slots__ = ("kind", "text", "breaks", "count", "aside", "main")
+    __slots__ = ("kind", "text", "breaks", "count", "aside", "main", "within")
 
-    def __init__(self, kind: str, text: str, breaks: bool, count: int, aside: bool, main: bool):
-        self.kind, self.text, self.breaks, self.count, self.aside, self.main = kind, text, breaks, count, aside, main
+    def __init__(self, kind: str, text: str, breaks: bool, count: int, aside: bool, place: _Element):
+        self.kind, self.text, self.breaks, self.count, self.aside = kind, text, breaks, count, aside
+        self.main, self.within = place.main, place.within
 
 
 def _wrappers(elements: list[_Element]) -> set[_Element]:
@@ -108,13 +109,23 @@ def _wrappers(elements: list[_Element]) -> set[_Element]:
 
 
 def _place(elements: list[_Element]) -> None:
-    """Decide for all elements whether they are side parts or main content."""
+    """Decide for all elements whether they are side parts, main content, or within the element of the main text."""
     around = _wrappers(elements) if any(e.beside for e in elements) else set()
     for e in elements[1:]:
         # A page's own header is a side part; the header of an article holds its title.
         e.aside = e.marked < 3 and e not in around and (
             e.up.aside or e.beside or e.name == "header" and not e.up.main)
-        e.main = e.up.main or e.marked > 0 and not e.aside
+        e.main = e.within = e.up.main or e.marked > 0 and not e.aside
+    if not any(e.main for e in elements):
+        held = {e: 0 if e.aside else e.words for e in elements}
+        for e in reversed(elements[1:]):
+            held[e.up] += held[e]
+        # The elements with over half of the words lie within each other, so the last is the innermost.
+        inmost = [e for e in elements[1:] if 2 * held[e] > held[elements[0]] and e.name not in _INLINE | {"p", "li"}]
+        if inmost and inmost[-1].name not in ("html", "body"):
+            inmost[-1].within = True
+            for e in elements[1:]:
+                e.within = e.within or e.up.within
 
 
 def page_tokens(html: str) -> list[_Token]:
@@ -160,9 +171,9 @@ def page_tokens(html: str) -> list[_Token]:
         add_text(html[at:])
 
     _place(elements)
-    return [_Token("aside" if e.aside else "words", text, False, count, e.aside, e.main) if not name else
+    return [_Token("aside" if e.aside else "words", text, False, count, e.aside, e) if not name else
             _Token("side tag" if e.aside else name, "", name.lstrip("/") not in _INLINE, count, e.aside,
-                   (e if name[0] == "/" else e.up).main)
+                   e if name[0] == "/" else e.up)
             for name, text, count, e in found]
 
 
@@ -214,9 +225,13 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
-    """Text blocks of the best stretch of a page, joined by blank lines; side parts within it are left out."""
+    """Text blocks of the best stretch of a page, joined by blank lines; side parts within it are left out.
+
+    Side parts within the element of the main text count nothing, so they don't cut off what follows them.
+    """
     tokens = page_tokens(html)
-    start, end = best_stretch([weights.get(t.kind, weights["tag"]) * t.count for t in tokens])
+    start, end = best_stretch([0.0 if t.aside and t.within else weights.get(t.kind, weights["tag"]) * t.count
+                               for t in tokens])
     blocks, parts = [], []
     for t in tokens[start:end]:
         if t.breaks:

@@ -94,6 +94,13 @@ def test_wrappers_that_look_like_side_parts_keep_the_text():
         assert main_text(f"<body>{menu}{page}<footer>All of us</footer></body>", DEFAULT_WEIGHTS) == TOLD, page
 
 
+def test_side_parts_within_the_text_do_not_cut_it():
+    links = "<ul class=related>" + "<li><a href=/x>Some other story</a></li>" * 10 + "</ul>"
+    for tag in ("article", "div"):
+        page = f"<body><nav>Home</nav><{tag}><h1>A title</h1>{links}{STORY}{links}<p>The last words.</p></{tag}></body>"
+        assert main_text(page, DEFAULT_WEIGHTS) == f"A title\n\n{TOLD}\n\nThe last words."
+
+
 def test_best_stretch_matches_brute_force():
     random = np.random.default_rng(0)
     for _ in range(200):
