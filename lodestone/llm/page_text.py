@@ -20,14 +20,29 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>?|<\?[^>]*>?|"
                     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(?=/?[a-zA-Z!?])[^<]*\Z", re.S)
 _LABEL = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-# Elements whose content is not text of the page.
+# Elements whose content is not text of the page. Only those of the second set can run to the end of the page.
 _RAW = {"script", "style", "noscript", "template", "svg", "iframe", "title", "textarea", "select", "button",
         "object", "math", "canvas", "video", "audio"}
+_TO_THE_END = {"script", "style"}
+# A second opening tag of these shows that the first was never closed.
+_NOT_NESTED = {"select", "button", "canvas", "video", "audio"}
+_RAW_TAG = {name: re.compile(rf"<(/?){name}(?=[\s/>])[^>]*>", re.I) for name in _RAW}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that don't end a block of text.
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
            "font", "i", "img", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span",
            "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Opening tags that close open elements: the names closed, and those the search for them stops at.
+_CELL = {"td", "th", "caption", "table"}
+_CLOSES = {name: [({"p"}, _CELL)] for name in (
+    "address", "article", "aside", "blockquote", "center", "details", "dialog", "dd", "div", "dl", "dt", "fieldset",
+    "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu",
+    "nav", "ol", "p", "pre", "section", "table", "ul")}
+_CLOSES["li"] = [({"li"}, {"ul", "ol", "menu"} | _CELL), *_CLOSES["li"]]
+_CLOSES["dt"] = _CLOSES["dd"] = [({"dt", "dd"}, {"dl"} | _CELL), *_CLOSES["dt"]]
+_CLOSES["td"] = _CLOSES["th"] = [({"td", "th"}, {"tr", "table"})]
+_CLOSES["tr"] = [({"tr"}, {"table"})]
+_CLOSES["tbody"] = _CLOSES["tfoot"] = [({"thead", "tbody", "tfoot"}, {"table"})]
 # Elements around the main text, and words in a class, id or role that name such parts.
 _ASIDE = {"nav", "footer", "aside", "menu", "dialog"}
 _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -81,6 +96,29 @@ class _Token:
         self.main, self.within = place.main, place.within
 
 
+def _after_raw(html: str, at: int, name: str, unclosed: set[str]) -> int:
+    """Where the page goes on after a ``_RAW`` element; at its content if that has no end."""
+    if name not in unclosed:
+        for m in _RAW_TAG[name].finditer(html, at):
+            if m[1]:
+                return m.end()
+            if name in _NOT_NESTED:
+                return at
+        unclosed.add(name)
+    return len(html) if name in _TO_THE_END else at
+
+
+def _close_implied(path: list[_Element], name: str) -> None:
+    """Drop from the open elements those that an opening tag ends."""
+    for ends, stops in _CLOSES.get(name, ()):
+        for depth in range(len(path) - 1, 0, -1):
+            if path[depth].name in ends:
+                del path[depth:]
+                break
+            if path[depth].name in stops:
+                break
+
+
 def _wrappers(elements: list[_Element]) -> set[_Element]:
     """Elements that look like side parts but stand around the main content.
 
@@ -132,6 +170,7 @@ def page_tokens(html: str) -> list[_Token]:
     """Tags and text runs of a page; comments, scripts and the like are left out."""
     elements = [_Element("", None, "")]
     path = elements[:]  # open elements
+    unclosed: set[str] = set()
     found: list[tuple[str, str, int, _Element]] = []  # name, text, count, element
     at = 0
 
@@ -158,11 +197,9 @@ def page_tokens(html: str) -> list[_Token]:
                     break
             continue
         if name in _RAW and not m[3].endswith("/"):
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            at = _after_raw(html, at, name, unclosed)
             continue
-        if name == "p" and path[-1].name == "p":
-            path.pop()
+        _close_implied(path, name)
         elements.append(_Element(name, path[-1], m[3]))
         found.append((name, "", 1, elements[-1]))
         if name not in _VOID and not m[3].endswith("/"):

@@ -101,6 +101,14 @@ def test_side_parts_within_the_text_do_not_cut_it():
         assert main_text(page, DEFAULT_WEIGHTS) == f"A title\n\n{TOLD}\n\nThe last words."
 
 
+def test_unclosed_tags_keep_the_text_after_them():
+    for page, want in [(f"<p class=ad>Buy now{STORY}", TOLD), ("<p class=ad><i>Buy now<p>One two three<p>Four five", "One two three\n\nFour five"),
+                       ("<ul><li class=ad>Buy now<li>One two three<li>Four five</ul>", "One two three\n\nFour five"),
+                       (f"<video src=a>{STORY}", TOLD), (f"<button><div>{STORY}</div><button>Go</button>", TOLD),
+                       (f"<div>{STORY}</div><script>var a = 'b c d e f g';", TOLD)]:
+        assert main_text(page, DEFAULT_WEIGHTS) == want, page
+
+
 def test_best_stretch_matches_brute_force():
     random = np.random.default_rng(0)
     for _ in range(200):
