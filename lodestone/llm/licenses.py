@@ -48,6 +48,10 @@ NOTICES = [
 ]
 
 
+# Line breaks around lines without a letter or digit: empty ones, and such as hold only comment marks.
+_PARAGRAPH = r"\r?\n(?:[^\p{L}\p{N}\r\n]*+\r?\n)++"
+
+
 def _words(text: Column) -> Column:
     """Normalised words of a text; the spellings licence and license are one."""
     return words_of(F.replace(text, F.lit("icence"), F.lit("icense")))
@@ -69,7 +73,8 @@ def find_licenses(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Da
     """Passages of ``docs`` that say the same as one of ``notices``.
 
     Each sentence, each line and each paragraph of ``text`` is compared with
-    the notices by the Dice coefficient of their word pairs. Two texts can only
+    the notices by the Dice coefficient of their word pairs; sentences are taken
+    both within their line and across line breaks. Two texts can only
     reach ``least`` if neither has more than ``(2 - least) / least`` times the
     other's pairs, repeats counted, so a passage meets only notices of a
     fitting size. Returns
@@ -90,7 +95,8 @@ def find_licenses(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Da
 
     text = F.coalesce("text", F.lit(""))
     passages = F.array_distinct(F.concat(
-        F.split(text, r"(?<=[.!?])\s+|[\r\n]+"), F.split(text, r"[\r\n]+"), F.split(text, r"(?:\r?\n[ \t]*){2,}")))
+        F.split(text, r"(?<=[.!?])\s+|[\r\n]+"), F.split(text, rf"{_PARAGRAPH}|(?<=[.!?])\s+"),
+        F.split(text, r"[\r\n]+"), F.split(text, _PARAGRAPH)))
     fitting = F.filter(F.transform(passages, lambda p: F.struct(p.alias("passage"), _words(p).alias("words"))),
                        lambda x: (F.size(x["words"]) - 1).between(low, high))
     dice = 2 * F.size(F.array_intersect("pairs", "notice_pairs")) / (F.size("pairs") + F.size("notice_pairs"))

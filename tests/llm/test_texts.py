@@ -160,6 +160,14 @@ def test_license_notices(spark):
     assert find_licenses(docs, notice_table(spark, NOTICES).limit(0)).count() == 0
 
 
+def test_license_notices_across_line_breaks(spark):
+    program = NOTICES[6][1].replace("modify it", "modify\n * it").replace("published by", "published by\n * ")
+    rows = [(1, "This file is part of the tools. This work is licensed under the GNU General\nPublic License, version 3. Ask us for other terms of use."),
+            (2, f"/*\n * Tools for towns\n *\n * {program}\n *\n * It comes without any warranty, to the extent the law permits.\n */\nint a;")]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notice_table(spark, NOTICES)).collect()
+    assert {(r["doc_id"], r["license"], r["dice"]) for r in found} == {(1, "GPL-3.0-only", 1.0), (2, "GPL-3.0-or-later", 1.0)}
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     # All personal data here is made up for the test.
     rows = ["Mail ann.34@mail7.example.com### or É.a_9@x.org.", "at 152.143.123.131, not 999.1.1.1", "born 1980-02-29, 03/04/1999, 25.12.2001; not 2016-13-45",
