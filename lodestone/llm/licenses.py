@@ -76,7 +76,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Da
     the notices by the Dice coefficient of their word pairs; sentences are taken
     both within their line and across line breaks. Two texts can only
     reach ``least`` if neither has more than ``(2 - least) / least`` times the
-    other's pairs, repeats counted, so a passage meets only notices of a
+    other's different pairs, so a passage meets only notices of a
     fitting size. Returns
     ``doc_id``, ``license``, ``dice`` (of its best passage) and ``passage``,
     one row per document and licence. A passage counts only for the notice it
@@ -85,11 +85,10 @@ def find_licenses(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Da
     of fewer than two words, match nothing.
     """
     ratio = (2 - least) / least
-    size = F.size("words") - 1
+    size = F.size("notice_pairs")
     sizes = F.sequence(F.ceil(size / ratio - 1e-9).cast("int"), F.floor(size * ratio + 1e-9).cast("int"))
-    known = written(notices.select("license", _words(F.col("notice")).alias("words")).distinct().where(size > 0)
-                    .select("license", _pairs(F.col("words")).alias("notice_pairs"), F.explode(sizes).alias("size")),
-                    "notices")
+    known = written(notices.select("license", _pairs(_words(F.col("notice"))).alias("notice_pairs")).distinct()
+                    .where(size > 0).select("license", "notice_pairs", F.explode(sizes).alias("size")), "notices")
     bounds = known.agg(F.min("size").alias("low"), F.max("size").alias("high")).first()
     low, high = bounds["low"] or 0, bounds["high"] or 0
 
@@ -97,12 +96,19 @@ def find_licenses(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Da
     passages = F.array_distinct(F.concat(
         F.split(text, r"(?<=[.!?])\s+|[\r\n]+"), F.split(text, rf"{_PARAGRAPH}|(?<=[.!?])\s+"),
         F.split(text, r"[\r\n]+"), F.split(text, _PARAGRAPH)))
+
+    def may_fit(words: Column) -> Column:
+        # A text has at most one different word more than different pairs; the start of a long one mostly shows too many.
+        start = F.array_distinct(F.slice(words, 1, 4 * high + 4))
+        return (F.size(words) > low) & ((F.size(words) <= high + 1) | (F.size(start) <= high + 1))
+
     fitting = F.filter(F.transform(passages, lambda p: F.struct(p.alias("passage"), _words(p).alias("words"))),
-                       lambda x: (F.size(x["words"]) - 1).between(low, high))
+                       lambda x: may_fit(x["words"]))
     dice = 2 * F.size(F.array_intersect("pairs", "notice_pairs")) / (F.size("pairs") + F.size("notice_pairs"))
     # explode_outer: for explode, Spark would add a filter that builds the array a second time.
     found = (docs.select("doc_id", F.explode_outer(fitting).alias("x"))
-             .select("doc_id", "x.passage", _pairs(F.col("x.words")).alias("pairs"), (F.size("x.words") - 1).alias("size"))
+             .select("doc_id", "x.passage", _pairs(F.col("x.words")).alias("pairs"))
+             .withColumn("size", F.coalesce(F.size("pairs"), F.lit(0)))  # never null: a test for that would build the pairs again
              .join(sent_if_small(known), "size")
              .select("doc_id", "passage", "license", dice.alias("dice")).where(F.col("dice") >= least))
     named = (found.groupBy("doc_id", "passage").agg(F.max(F.struct("dice", "license")).alias("best"))

@@ -168,6 +168,13 @@ def test_license_notices_across_line_breaks(spark):
     assert {(r["doc_id"], r["license"], r["dice"]) for r in found} == {(1, "GPL-3.0-only", 1.0), (2, "GPL-3.0-or-later", 1.0)}
 
 
+def test_repeated_license_notices(spark):
+    rows = [(n, " | ".join(["Licensed under CC BY 4.0"] * n)) for n in (1, 2, 3, 500)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notice_table(spark, NOTICES)).collect()
+    assert {(r["doc_id"], r["license"], round(r["dice"], 2)) for r in found} == {
+        (1, "CC-BY-4.0", 1.0), (2, "CC-BY-4.0", 0.91), (3, "CC-BY-4.0", 0.91), (500, "CC-BY-4.0", 0.91)}
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     # All personal data here is made up for the test.
     rows = ["Mail ann.34@mail7.example.com### or É.a_9@x.org.", "at 152.143.123.131, not 999.1.1.1", "born 1980-02-29, 03/04/1999, 25.12.2001; not 2016-13-45",
