@@ -23,9 +23,29 @@ DATE = r"(?<![\d\-])\d{4}-\d{2}-\d{2}(?![\d\-])|(?<![\d/.])(?:\d{1,2}/\d{1,2}/|\
 SOCIAL_NUMBER = r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?!\d)"
 PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)[ .\-]?|\d{2,4}[ .\-])\d{3}[ .\-]\d{4}(?!\d)"
-         r"|(?<![\d+])\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}(?!\d)")
+         r"|(?<![\d+])\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}(?!\d)"
+         r"|(?<![\d+])\+\d{1,3} ?(?:\(\d\) ?)?\d{1,4}(?:[ ./\-]?\d{2,4}){1,5}(?!\d)")
+# Numbers as dialled within a country. Only the first digit is looked at, as pseudonyms keep its kind.
+NATIONAL_PHONE = (
+    r"(?<![\d+(])(?<!\d[.,/\-])(?:(?=\(?0)(?:"
+    r"\d\d(?:[ .\-]\d\d){4}"  # 06 12 34 56 78
+    r"|\d{4} \d(?: \d\d){4}"  # 0033 6 12 34 56 78
+    r"|(?:\(\d{2,5}\) ?|\d{2,5}(?: ?[/\-] ?| ))(?:\d{3,4}[ \-]\d{3,5}|\d{5,9})"  # 020 7946 0958, 030 1234567
+    r"|(?:\(\d{3,5}\) ?|\d{3,5}(?: ?[/\-] ?| ))\d{2,3}(?:[ \-]\d\d){2,3}"  # 089 123 45 67
+    r"|\d{10,11})"  # 0612345678
+    r"|(?=[6-9])(?:\d{3}(?:([ .\-])\d{3}\1\d{3}|(?:[ .\-]\d\d){3})|\d\d[ .\-]\d{3}(?:[ .\-]\d\d){2}))"  # 612 345 678, 91 123 45 67
+    r"(?!\d|[.,]\d)")
+# Countries by the length of their international bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+IBAN = r"(?<![0-9A-Za-z])(?=[A-Z]{2}\d\d)(?:" + "|".join(
+    rf"(?:{names})\d\d(?: ?[0-9A-Z]{{4}}){{{n // 4 - 1}}}" + (rf" ?[0-9A-Z]{{{n % 4}}}" if n % 4 else "")
+    for n, names in _IBAN_COUNTRIES.items()) + r")(?![0-9A-Za-z])"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
-PERSONAL = "|".join([EMAIL, IP_ADDRESS, DATE, SOCIAL_NUMBER, CARD, PHONE, SECRET])
+PERSONAL = "|".join([EMAIL, IP_ADDRESS, DATE, SOCIAL_NUMBER, CARD, PHONE, NATIONAL_PHONE, SECRET, IBAN])
 
 _DIGITS, _LETTERS, _HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
 _FIRST_DAY, _DAY_PARTS = "1800-01-01", (400, 365)  # dates are permuted among 400 * 365 days
@@ -90,6 +110,28 @@ class Pseudonymiser:
         return bind(self._filled(body, (_DIGITS,), "card"), lambda new: F.concat(
             new, F.pmod(F.substring(value, -1, 1).cast("int") - check(body) + check(new), F.lit(10)).cast("string")))
 
+    def _iban(self, value: Column) -> Column:
+        """All but the country is permuted; the check digits keep their distance from the right ones, modulo 97."""
+        def right(account: Column) -> Column:
+            symbols = F.regexp_extract_all(F.concat(account, F.substring(value, 1, 2)), F.lit("[0-9A-Z]"), F.lit(0))
+            return 98 - F.aggregate(symbols, F.lit(0), lambda s, c: F.when(c.between("0", "9"), s * 10 + c.cast("int"))
+                                    .otherwise(s * 100 + F.ascii(c) - 55) % 97) * 100 % 97
+
+        account, check = F.substring(value, 5, 40), F.substring(value, 3, 2).cast("int")
+        # Right check digits are 02 to 98; others stay.
+        return bind(self._filled(account, (_DIGITS, _LETTERS), "iban"), lambda new: F.concat(
+            F.substring(value, 1, 2),
+            F.when(check.between(2, 98), F.lpad((F.pmod(check - right(account) + right(new) - 2, F.lit(97)) + 2).cast("string"), 2, "0"))
+            .otherwise(F.substring(value, 3, 2)), new))
+
+    def _number(self, value: Column) -> Column:
+        """Digits are permuted, but for a country code or a leading 0; a first digit of 1 to 5, or 6 to 9, stays one."""
+        kept = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D)|\(?0|\(|)", 1)
+        rest = F.substring(value, F.length(kept) + 1, F.length(value))
+        first = F.when(kept.isin("", "("), F.translate(F.substring(rest, 1, 1), "123456789", "abcdefghi")).otherwise(F.substring(rest, 1, 1))
+        new = self._filled(F.concat(first, F.substring(rest, 2, 99)), (_DIGITS, "abcde", "fghi"), "number")
+        return F.concat(kept, F.translate(new, "abcdefghi", "123456789"))
+
     def _secret(self, value: Column) -> Column:
         new = self._filled(F.lower(value), (_HEX,), "secret")
         return F.when(value == F.lower(value), new).otherwise(F.upper(new))
@@ -116,16 +158,15 @@ class Pseudonymiser:
 
     def pseudonym(self, value: Column) -> Column:
         """The pseudonym of one string that matches ``PERSONAL``."""
-        country = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D)|)", 1)
         name = F.regexp_extract(value, "^([^@]*)", 1)
         return (F.when(value.contains("@"), F.concat(self._filled(name, (_DIGITS, _LETTERS), "email"),
                                                      F.regexp_extract(value, "(@.*)$", 1)))
                 .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), self._address(value))
-                .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d+[/.]\d+[/.]\d{4})$"), self._date(value))
+                .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d{1,2}[/.]\d{1,2}[/.]\d{4})$"), self._date(value))
                 .when(value.rlike("^[0-9a-fA-F]{32,}$"), self._secret(value))
                 .when(value.rlike(r"^(\d{13,}|\d{4}([ \-]\d{4}){3})$"), self._card(value))
-                .otherwise(F.concat(country, self._filled(F.substring(value, F.length(country) + 1, F.length(value)),
-                                                          (_DIGITS,), "number"))))
+                .when(value.rlike("^[A-Z]"), self._iban(value))
+                .otherwise(self._number(value)))
 
     def text(self, text: Column) -> Column:
         """``text`` with all personal data replaced; a text without any stays as it is."""
@@ -141,8 +182,11 @@ def pseudonymise(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
 
     Replaced are e-mail addresses (the part before the @), IP addresses, dates,
     card and account numbers, social security and phone numbers, and long
-    hexadecimal secrets. A card number stays valid, or invalid, under the usual
-    check digit. Null texts, texts without such data and all other columns stay
+    hexadecimal secrets. Phone numbers are found in international notation and
+    as written in English, French, German and Spanish texts; without a country
+    code, a leading 0 or separators they can't be told from other numbers and
+    stay. Card and international account numbers stay valid, or invalid, under
+    their check digits. Null texts, texts without such data and all other columns stay
     as they are. ``undo`` with the same ``key`` restores the texts.
     """
     out = docs.withColumn("text", Pseudonymiser(key, undo).text(F.col("text")))

@@ -193,3 +193,34 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     back = pseudonymise(new, "key", undo=True).orderBy("doc_id").collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in docs.orderBy("doc_id").collect()]
     assert pseudonymise(docs, "other").orderBy("doc_id").first()["text"] != found[0]
+
+
+def test_pseudonyms_of_european_phone_and_account_numbers(spark):
+    # All numbers here are made up for the test or taken from public examples.
+    numbers = ["06 12 34 56 78", "06.12.34.56.78", "0612345678", "+33 6 12 34 56 78", "0033 6 12 34 56 78",
+               "030 1234567", "030/1234567", "(030) 1234567", "089 123 45 67", "0171 1234567", "+49 (0)30 1234567", "+49 30 1234567",
+               "612 345 678", "612 34 56 78", "91 123 45 67", "+34 612 345 678",
+               "020 7946 0958", "(020) 7946 0958", "01632 960983", "07700 900123", "+44 20 7946 0958", "555.123.4567"]
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "FR1420041010050500013M02606", "GB82 WEST 1234 5698 7654 32",
+                "ES9121000418450200051332", "BE68 5390 0754 7034"]
+    others = ["on 09-10-2020 11:30", "0.123456789", "12 345 678 people", "version 01.02.03", "AB12CDEFGHIJKLMNOP"]
+    wrong = "DE88370400440532013000"
+    rows = [f"Call {n} EUR." for n in numbers + accounts + [wrong]] + others
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    new = pseudonymise(docs, "key")
+    found = [r["text"] for r in new.orderBy("doc_id").collect()]
+    assert found[-len(others):] == others
+
+    def valid(account: str) -> bool:
+        plain = account.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+    for old, text in zip(numbers + accounts + [wrong], found):
+        got = text.removeprefix("Call ").removesuffix(" EUR.")
+        assert re.sub(r"\d", "9", re.sub("[A-Z]", "A", got)) == re.sub(r"\d", "9", re.sub("[A-Z]", "A", old))
+        assert sum(a != b for a, b in zip(got, old)) >= 4, (old, got)
+        assert old not in accounts + [wrong] or valid(got) == valid(old), (old, got)
+    assert found[len(numbers)].replace(" ", "") == found[len(numbers) + 1].replace(" ", "")
+    for key in ("key", "other", "third"):
+        back = pseudonymise(pseudonymise(docs, key), key, undo=True).orderBy("doc_id").collect()
+        assert [r["text"] for r in back] == rows
