@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestone.llm import (decontaminate, language, licenses, packing, page_text, pseudonyms, quality, simhash,
-                           token_files, vectors)
+from lodestone.llm import (alignment, decontaminate, language, licenses, packing, page_text, pseudonyms, quality,
+                           quality_rules, resampling, simhash, token_files, vectors)
 from lodestone.llm.tokens import tokenizer_path
 from lodestone.session import run_dir
 from lodestone.sources.tables import load
@@ -68,3 +68,19 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by keyed pseudonyms."""
     return pseudonyms.pseudonymise(load(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their wording comes close to the benchmark's."""
+    return resampling.resample(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document judged by the table of quality rules."""
+    return quality_rules.judge_texts(load(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer correspond in every document."""
+    return alignment.align_tokenizers(load(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                      tokenizer_path("piece_bpe_32k.model"))
