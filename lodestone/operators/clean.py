@@ -103,11 +103,14 @@ def violation_flag(rules: Sequence[Column]) -> Column:
 
 
 def validate_rows(df: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """Split into (kept rows, one-row table of violation counts per rule and in total)."""
-    flag = violation_flag(list(rules.values()))
-    counts = df.agg(*[F.count_if(F.coalesce(r, F.lit(False))).alias(n) for n, r in rules.items()],
-                    F.count_if(flag).alias("removed"))
-    return df.filter(~flag), counts
+    """Split into the rows that break no rule, and the others with the names of their ``reasons``.
+
+    Both parts keep every column and repeated row. A null comparison breaks no rule.
+    """
+    broken = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]))
+    judged = df.withColumn("reasons", broken)
+    return (judged.filter(F.size("reasons") == 0).drop("reasons"),
+            judged.filter(F.size("reasons") > 0))
 
 
 def impute_mean(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:

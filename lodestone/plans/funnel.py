@@ -10,7 +10,9 @@ skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions.columns import (clamp_min, days_between, first_token,
@@ -27,6 +29,8 @@ from lodestone.session import run_dir
 from lodestone.sources.files import read_csv, write_csv
 from lodestone.sources.tables import load
 
+log = logging.getLogger(__name__)
+
 CHANNELS = ["contact_me", "book_it", "instant_book"]
 ROOM_TYPES = ["Entire", "Private", "Shared"]
 SEGMENTS = ["contact_channel_first", "room_type", "listing_neighborhood", "country",
@@ -94,9 +98,15 @@ def clean_inquiries(inquiries: DataFrame, listings: DataFrame, guests: DataFrame
     Null party sizes take the mean over all joined rows. The mean is a scalar
     subquery, so summaries that don't use the party size never compute it.
     """
-    j = joined_inquiries(inquiries, listings, guests)
-    mean_guests = j.agg(F.avg("m_guests")).scalar()
-    j = j.withColumn("m_guests", F.coalesce(F.col("m_guests"), mean_guests))
+    return _possible_stays(_with_party_sizes(joined_inquiries(inquiries, listings, guests)))
+
+
+def _with_party_sizes(joined: DataFrame) -> DataFrame:
+    mean_guests = joined.agg(F.avg("m_guests")).scalar()
+    return joined.withColumn("m_guests", F.coalesce(F.col("m_guests"), mean_guests))
+
+
+def _possible_stays(j: DataFrame) -> DataFrame:
     return j.filter(~stay_rule_violation()).select(*CLEANED_COLUMNS)
 
 
@@ -109,10 +119,22 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_inquiries(*_tables(spark, data_dir))
 
 
+def write_cleaned(spark: SparkSession, data_dir: str, path: str) -> int:
+    """Write the cleaned inquiries as Parquet; returns how many rows the stay rules removed.
+
+    They are counted while the rows are written, without another pass.
+    """
+    removed = Observation()
+    joined = _with_party_sizes(joined_inquiries(*_tables(spark, data_dir))).observe(
+        removed, F.count_if(stay_rule_violation()).alias("n"))
+    _possible_stays(joined).write.mode("overwrite").parquet(path)
+    return removed.get["n"]
+
+
 def inquiry_cleaning(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the cleaned inquiries as Parquet and return the written table."""
+    """Write the cleaned inquiries as Parquet and return the written table; logs how many rows were removed."""
     path = out_path or f"{run_dir(spark, 'cleaned_inquiries')}/data"
-    cleaned(spark, data_dir).write.mode("overwrite").parquet(path)
+    log.info("%d impossible stays removed", write_cleaned(spark, data_dir, path))
     return spark.read.parquet(path)
 
 
@@ -447,3 +469,29 @@ def booked_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((measure, n1, n2, mean1, mean2, *welch_test(n1, mean1, var1, n2, mean2, var2)))
     return spark.createDataFrame(rows, "measure string, n_booked long, n_unbooked long, mean_booked double, "
                                        "mean_unbooked double, t_value double, df double, p_value double")
+
+
+# ------------------------------------------------------------------ nights
+def neighborhood_night_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays requested and booked per neighbourhood and night, next to the listings there.
+
+    A stay only adds one at its first night and takes one off at its last
+    day; running sums over these few rows per neighbourhood give every night,
+    so no stay is unfolded into its nights.
+    """
+    stays = cleaned(spark, data_dir).where("los > 0 AND listing_neighborhood IS NOT NULL")
+    booked = F.col("booked").cast("long")
+    turns = F.array(F.struct(F.col("checkin_dt").alias("day"), F.lit(1).alias("stays"), booked.alias("booked")),
+                    F.struct(F.col("checkout_dt").alias("day"), F.lit(-1).alias("stays"), (-booked).alias("booked")))
+    changes = (stays.select("listing_neighborhood", F.inline(turns)).groupBy("listing_neighborhood", "day")
+               .agg(F.sum("stays").alias("stays"), F.sum("booked").alias("booked")))
+    w = Window.partitionBy("listing_neighborhood").orderBy("day")
+    spans = changes.select("listing_neighborhood", "day", F.lead("day").over(w).alias("next"),
+                           F.sum("stays").over(w).alias("n_requested"), F.sum("booked").over(w).alias("n_booked"))
+    supply = load(spark, data_dir, "listings").groupBy("listing_neighborhood").agg(
+        F.countDistinct("id_listing_anon").alias("n_listings"))
+    nights = F.explode(F.sequence("day", F.date_sub("next", 1)))
+    return (spans.where("n_requested > 0")
+            .select("listing_neighborhood", nights.alias("night"), "n_requested", "n_booked")
+            .join(supply, "listing_neighborhood")
+            .select("listing_neighborhood", "night", "n_requested", "n_booked", "n_listings"))

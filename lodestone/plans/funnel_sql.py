@@ -240,3 +240,13 @@ SELECT review_band, CAST(count(DISTINCT id_listing_anon) AS BIGINT) AS n_listing
        CAST(count(*) FILTER (WHERE booked) AS DOUBLE) / count(*) AS booking_share
 FROM b GROUP BY review_band
 """
+
+NEIGHBORHOOD_NIGHT_DEMAND_SQL = "WITH " + CLEANED_INQUIRIES_CTE + r""",
+n AS (SELECT listing_neighborhood, booked,
+             unnest(generate_series(CAST(checkin_dt AS TIMESTAMP), CAST(checkout_dt - 1 AS TIMESTAMP), INTERVAL 1 DAY)) AS night
+      FROM c WHERE los > 0 AND listing_neighborhood IS NOT NULL),
+s AS (SELECT listing_neighborhood, count(DISTINCT id_listing_anon) AS n_listings FROM listings GROUP BY 1)
+SELECT listing_neighborhood, CAST(night AS DATE) AS night, count(*) AS n_requested,
+       count(*) FILTER (WHERE booked) AS n_booked, any_value(n_listings) AS n_listings
+FROM n JOIN s USING (listing_neighborhood) GROUP BY 1, 2
+"""

@@ -8,11 +8,15 @@ station, so each task orders one station's year of hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions.columns import combine_date_hour, is_weekend
-from lodestone.operators.clean import bucket_categories
+from lodestone.operators.clean import bucket_categories, validate_rows
 from lodestone.operators.explore import (box_stats, correlation_matrix, loess, mean_line,
                                          prob_grid, scatter_grid)
 from lodestone.operators.features import exact_split, indicator
@@ -20,8 +24,11 @@ from lodestone.operators.metrics import regression_aggs
 from lodestone.operators.quantiles import quantile_columns, quantiles
 from lodestone.operators.windows import interpolate_linear
 from lodestone.session import run_dir
-from lodestone.sources.files import sql_query
-from lodestone.sources.tables import load
+from lodestone.sources.catalog import register_files, replace_table
+from lodestone.sources.files import read_table, sql_query
+from lodestone.sources.tables import load, table_path
+
+log = logging.getLogger(__name__)
 
 RENAMES = {
     "temperature_c": "temperature", "humidity_pct": "humidity", "wind_speed_ms": "wind_speed",
@@ -45,10 +52,13 @@ HOUR_BUCKETS = {
 }
 
 
-def prepare(raw: DataFrame) -> DataFrame:
-    """Clean names, a parsed date (an unparseable one fails the job), hour as text, date_time."""
+def prepare(raw: DataFrame, day: Column | None = None) -> DataFrame:
+    """Clean names, a parsed date, hour as text, date_time.
+
+    ``day`` parses the date; without it, an unparseable one fails the job.
+    """
     df = raw.withColumnsRenamed(RENAMES)
-    date = F.to_date(F.col("date"), DATE_FORMAT)
+    date = F.to_date(F.col("date"), DATE_FORMAT) if day is None else day
     df = df.withColumns({"date": date, "hour": F.col("hour").cast("string")})
     return df.withColumn("date_time", combine_date_hour("date", F.col("hour").cast("int"))
                          ).select(*TYPED_COLUMNS)
@@ -66,6 +76,42 @@ def rental_hours_preparation(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
+class Published(NamedTuple):
+    """How many rows a publication wrote to either table."""
+
+    published: int
+    quarantined: int
+
+
+def publish_checked(spark: SparkSession, raw: str, published: str, quarantine: str) -> Published:
+    """Publish the possible rows of the catalog table ``raw`` typed, and set the others aside.
+
+    A row is impossible if its dew point lies above its temperature, or if its
+    date is no calendar day written dd/mm/yyyy or its hour not 0 to 23. Such
+    rows go unchanged to ``quarantine``, with their ``reasons``. Both tables
+    are replaced, so running again changes nothing.
+    """
+    day = F.when(F.col("date").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date("date", DATE_FORMAT))
+    good, bad = validate_rows(read_table(spark, raw), {
+        "dew_point": F.col("dew_point_temperature_c") > F.col("temperature_c"),
+        "time": day.isNull() | ~F.coalesce(F.col("hour").between(0, 23), F.lit(False)),
+    })
+    # The parsed day once more: a plain date cast could run before bad rows are set aside.
+    counts = Published(replace_table(prepare(good, day), published), replace_table(bad, quarantine))
+    log.info("%s: %d rows published, %d quarantined", raw, *counts)
+    return counts
+
+
+def rental_checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the checked rental hours and return the quarantined rows, one for each reason."""
+    name = f"rental_hours_{uuid.uuid4().hex[:12]}"
+    register_files(spark, name, table_path(data_dir, "rental_hours"))
+    publish_checked(spark, name, f"{name}_typed", f"{name}_quarantine")
+    return read_table(spark, f"{name}_quarantine").select(
+        "station_id", "date", "hour", "temperature_c", "dew_point_temperature_c",
+        F.explode("reasons").alias("reason"))
+
+
 def daily_totals(typed: DataFrame) -> DataFrame:
     return typed.groupBy("station_id", "date").agg(
         F.sum("rented_bike_count").alias("total"), F.max("rented_bike_count").alias("peak"),

@@ -172,3 +172,13 @@ SELECT station_id, hour, CAST(count(*) AS BIGINT) AS n_days,
        avg(rented_bike_count) AS mean_count
 FROM d WHERE off = 0 AND total > 0 GROUP BY station_id, hour
 """
+
+RENTAL_CHECKED_PUBLISH_SQL = r"""
+SELECT station_id, date, hour, temperature_c, dew_point_temperature_c, 'dew_point' AS reason
+FROM rental_hours WHERE dew_point_temperature_c > temperature_c
+UNION ALL
+SELECT station_id, date, hour, temperature_c, dew_point_temperature_c, 'time'
+FROM rental_hours
+WHERE NOT coalesce(regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND try_strptime(date, '%d/%m/%Y') IS NOT NULL
+                   AND hour BETWEEN 0 AND 23, false)
+"""

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lodestone.operators.seasonal import (auto_forecasts, choose_order, fit_seasonal, seasonal_forecasts,
+                                           seasonal_lags)
 from lodestone.plans import forecast, forecast_sql
 from tests.oracle import assert_same_rows
 
@@ -79,14 +82,85 @@ def test_components_add_up(spark, sf0001):
     np.testing.assert_allclose(out.trend + out.weekly + out.daily, out.yhat, rtol=1e-9, atol=1e-6)
 
 
-def test_arima_pieces_recover_an_ar_process():
-    from lodestone.operators.arima import fit_css, forecast as arima_forecast
-    rng = np.random.default_rng(3)
-    e = rng.normal(size=3000)
-    y = np.zeros(3000)
-    for t in range(2, 3000):
-        y[t] = 0.6 * y[t - 1] - 0.2 * y[t - 2] + e[t]
-    fit = fit_css(y, 2, 0, 0, 0, 0, 0, 24)
-    assert fit.coef[0] == pytest.approx(0.6, abs=0.05)
-    assert fit.coef[1] == pytest.approx(-0.2, abs=0.05)
-    assert len(arima_forecast(fit, y, 10)) == 10
+def _squared_error(y, a, p):
+    """Squared one-step errors of the seasonal model with period 12, each computed from its definition."""
+    d = np.diff(y)
+    u = d[24:] - p[0] * d[12:-12] - p[1] * d[:-24]
+    e = u[2:] - a[0] * u[1:-1] - a[1] * u[:-2]
+    return float(e @ e)
+
+
+def _seasonal_forecast(y, a, p, steps):
+    d, out = list(np.diff(y)), []
+    for _ in range(steps):
+        u = [d[-k] - p[0] * d[-k - 12] - p[1] * d[-k - 24] for k in (1, 2)]
+        d.append(p[0] * d[-12] + p[1] * d[-24] + a[0] * u[0] + a[1] * u[1])
+        out.append(d[-1])
+    return y[-1] + np.cumsum(out)
+
+
+def _products(y, lags):
+    d = np.diff(y)
+    x = np.column_stack([d[max(lags) - lag:len(d) - lag] for lag in lags])
+    return x.T @ x
+
+
+def test_seasonal_fit_has_the_least_error_of_all_terms():
+    rng = np.random.default_rng(4)
+    day = np.sin(np.arange(900) * 2 * np.pi / 24) * 90
+    for y in (np.cumsum(rng.normal(size=900)), day + rng.normal(size=900), day * rng.random(900)):
+        fit = fit_seasonal(_products(y, seasonal_lags(2, 2, 12)), 2, 2)
+        assert fit.sse == pytest.approx(_squared_error(y, fit.ar, fit.seasonal), rel=1e-8)
+        for scale in (1e-4, 1e-2, 1):
+            for step in rng.normal(size=(200, 4)) * scale:
+                assert _squared_error(y, fit.ar + step[:2], fit.seasonal + step[2:]) >= fit.sse * (1 - 1e-9)
+
+
+def test_week_ahead_forecast_matches_numpy(spark, sf001):
+    got = forecast.rental_week_ahead_forecast(spark, sf001).toPandas()
+    history = forecast.series(spark, sf001).toPandas().sort_values(["station_id", "date_time"])
+    assert set(got.station_id) == set(history.station_id)
+    for key, rows in history.groupby("station_id"):
+        y = rows["rented_bike_count"].to_numpy(float)
+        fit = fit_seasonal(_products(y, seasonal_lags(2, 2, 12)), 2, 2)
+        mine = got[got.station_id == key].sort_values("step")
+        np.testing.assert_allclose(mine["forecast"], _seasonal_forecast(y, fit.ar, fit.seasonal, 168), rtol=1e-6)
+        assert mine["date_time"].iloc[0] - rows["date_time"].iloc[-1] == np.timedelta64(1, "h")
+
+
+def test_seasonal_forecasts_of_short_constant_and_scaled_series(spark):
+    rng = np.random.default_rng(8)
+    noisy = np.round(50 + 20 * np.sin(np.arange(200) / 3) + rng.normal(size=200) * 5, 3)
+    series = {1: np.full(60, 7.0), 2: noisy, 3: noisy * 100, 4: noisy[:30], 5: noisy[:31]}
+    start = np.datetime64("2020-01-01T00", "s")
+    rows = [(k, (start + np.timedelta64(i, "h")).item(), float(v)) for k, y in series.items() for i, v in enumerate(y)]
+    table = spark.createDataFrame(rows, "k int, t timestamp_ntz, y double")
+    got = {k: g.sort_values("step")["forecast"].to_numpy()
+           for k, g in seasonal_forecasts(table, "k", "t", "y", 30).toPandas().groupby("k")}
+    assert set(got) == {1, 2, 3, 5} and (got[1] == 7).all()
+    np.testing.assert_allclose(got[3], got[2] * 100, rtol=1e-6)
+    found = auto_forecasts(table, "k", "t", "y", (start + np.timedelta64(205, "h")).item()).toPandas()
+    short = found[found.k == 4]
+    assert (short.forecast == noisy[29]).all() and short.aic.isna().all() and len(short) == 205 - 29
+
+
+def test_order_choice_tells_stationary_from_drifting_series(spark, sf001):
+    rng = np.random.default_rng(6)
+    e = rng.normal(size=4_000)
+    steady = np.zeros(4_000)
+    for t in range(24, 4_000):
+        steady[t] = 0.5 * steady[t - 1] + 0.4 * steady[t - 24] - 0.2 * steady[t - 25] + e[t]
+    lags = seasonal_lags(4, 2, 24)
+
+    def choose(y):
+        x = np.column_stack([y[max(lags) - lag:len(y) - lag] for lag in lags])
+        return choose_order((x.T @ x)[np.triu_indices(len(lags))], x.sum(axis=0), len(x), 3, 2)
+
+    level, drifting = choose(steady + 40), choose(np.cumsum(e))
+    assert level.differences == 0 and drifting.differences == 1
+    assert level.fit.ar[0] == pytest.approx(0.5, abs=0.05) and level.fit.seasonal[0] == pytest.approx(0.4, abs=0.05)
+    got = forecast.rental_auto_arima_forecast(spark, sf001).toPandas()
+    held_out = forecast.series(spark, sf001).filter(F.col("date_time") >= F.lit(forecast.HOLDOUT_START))
+    assert len(got) == held_out.count() and got.forecast.notna().all()
+    naive = got.actual - got.groupby("station_id").actual.transform("mean")
+    assert np.mean((got.actual - got.forecast) ** 2) < 3 * np.mean(naive ** 2)
