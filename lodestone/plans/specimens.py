@@ -24,7 +24,8 @@ from lodestone.operators.linear import (Gram, fit_glm, fit_ols, glm_mean, gram,
                                         squared_error_from_gram)
 from lodestone.operators.metrics import classification_metrics, classification_report
 from lodestone.operators.shrinkage import node_stats, shrunk_leaf_values
-from lodestone.operators.text import knn_topk, majority_vote
+from lodestone.operators.neighbours import nearest_points
+from lodestone.operators.text import majority_vote
 from lodestone.operators.trees import fit_classifier, leaf_rules, predicted_label
 from lodestone.session import in_parallel
 from lodestone.sources.tables import load
@@ -265,29 +266,23 @@ def specimen_sex_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame
 KNN_FEATURES = ["bill_length_mm", "bill_depth_mm", "flipper_length_mm"]
 
 
-def _dense_docs(df: DataFrame, label: str | None) -> DataFrame:
-    cols = [F.col(ID).alias("id"), F.array(*[F.lit(c) for c in KNN_FEATURES]).alias("terms"),
-            F.array(*[F.col(c).cast("double") for c in KNN_FEATURES]).alias("weights")]
-    if label:
-        cols.append(F.col(label).cast("string").alias("label"))
-    return df.select(*cols)
-
-
 def specimen_mass_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body mass of held-out specimens as the mean of their five nearest training specimens."""
     df = complete(specimens(spark, data_dir))
     train, query = df.filter(~is_query()), df.filter(is_query())
-    neigh = knn_topk(_dense_docs(query, None), _dense_docs(train, "species"), 5, "euclidean")
-    mass = train.select(F.col(ID).alias("rid"), "body_mass_g")
-    pred = neigh.join(mass, "rid").groupBy("qid").agg(F.avg("body_mass_g").alias("predicted"))
-    return query.select(ID, F.col("body_mass_g").alias("actual")).join(
-        pred.withColumnRenamed("qid", ID), ID)
+    near = nearest_points(query, train, ID, KNN_FEATURES, 5)
+    pred = (near.join(train.select(F.col(ID).alias("rid"), "body_mass_g"), "rid")
+            .groupBy(F.col("qid").alias(ID)).agg(F.avg("body_mass_g").alias("predicted")))
+    return query.select(ID, F.col("body_mass_g").alias("actual")).join(pred, ID)
 
 
 def specimen_species_knn_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per species of predictions by majority among the five nearest training specimens."""
     df = complete(specimens(spark, data_dir), KNN_FEATURES)
     train, query = df.filter(~is_query()), df.filter(is_query())
-    neigh = knn_topk(_dense_docs(query, None), _dense_docs(train, "species"), 5, "euclidean")
-    pred = majority_vote(neigh, 5).withColumnRenamed("qid", ID)
+    near = nearest_points(query, train, ID, KNN_FEATURES, 5).join(
+        train.select(F.col(ID).alias("rid"), F.col("species").alias("label")), "rid")
+    pred = majority_vote(near, 5).withColumnRenamed("qid", ID)
     scored = query.select(ID, F.col("species").alias("actual")).join(pred, ID)
     return classification_report(scored, "actual", "predicted")
 
