@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestone.functions.columns import format_key
 from lodestone.operators.windows import partition_total_at_most
 from lodestone.sources.tables import load
 
@@ -94,3 +95,43 @@ SELECT sponsor_name, CAST(date_trunc('year', day) AS DATE) AS year,
        count(DISTINCT person_id) AS n_members, count(*) AS member_days
 FROM covered GROUP BY ALL
 """
+
+
+COVERAGE_EPISODES_SQL = r"""
+WITH spans AS (
+  SELECT DISTINCT person_id, trim(sponsor_name) AS sponsor_name, date AS first, elig_end_date AS last,
+         coalesce(elig_end_date, DATE '9999-12-31') AS reach
+  FROM eligibility WHERE elig_end_date IS NULL OR elig_end_date >= date),
+marked AS (
+  SELECT *, CASE WHEN first <= max(reach) OVER (PARTITION BY person_id, sponsor_name ORDER BY first, reach
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1 THEN 0 ELSE 1 END AS opens
+  FROM spans),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY person_id, sponsor_name ORDER BY first, reach ROWS UNBOUNDED PRECEDING) AS episode
+  FROM marked)
+SELECT person_id, sponsor_name, printf('k_%03d', CAST(episode AS BIGINT)) AS episode_key, min(first) AS start_date,
+       CASE WHEN bool_and(last IS NOT NULL) THEN max(last) END AS end_date,
+       CAST(CASE WHEN bool_and(last IS NOT NULL) THEN max(last) - min(first) + 1 END AS BIGINT) AS n_days, count(*) AS n_spans
+FROM numbered GROUP BY person_id, sponsor_name, episode
+"""
+
+
+def coverage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's spans with a sponsor merged into episodes without an uncovered day.
+
+    Spans that overlap or adjoin, directly or through others, form one
+    episode. An episode with an open span has no end.
+    """
+    spans = (load(spark, data_dir, "eligibility").withColumn("sponsor_name", F.trim("sponsor_name"))
+             .where("elig_end_date IS NULL OR elig_end_date >= date").select(*KEYS, "date", "elig_end_date").distinct())
+    order = Window.partitionBy(*KEYS).orderBy("date", F.col("elig_end_date").asc_nulls_last())
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    open_before = F.coalesce(F.bool_or(F.col("elig_end_date").isNull()).over(before), F.lit(False))
+    gap = F.coalesce(F.datediff("date", F.max("elig_end_date").over(before)) > 1, F.lit(True))
+    episode = F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    merged = (spans.withColumn("opens", (~open_before & gap).cast("long")).withColumn("episode", episode)
+              .groupBy(*KEYS, "episode").agg(
+                  F.min("date").alias("start_date"), F.count(F.lit(1)).alias("n_spans"),
+                  F.when(F.bool_and(F.col("elig_end_date").isNotNull()), F.max("elig_end_date")).alias("end_date")))
+    return merged.select(*KEYS, format_key("k_%03d", "episode").alias("episode_key"), "start_date", "end_date",
+                         (F.datediff("end_date", "start_date") + 1).cast("long").alias("n_days"), "n_spans")

@@ -146,8 +146,8 @@ def test_shrunk_tree_and_rule_classifier_tell_the_species(spark, sf001):
     assert set(found.scoring) == {"f1", "precision"} and (found.cv_score > 0.8).all()
 
 
-def test_cross_validated_additive_errors(spark, sf0001):
-    found = forecast.rental_additive_cv_metrics(spark, sf0001).toPandas()
+def test_cross_validated_additive_errors(spark, sf001):
+    found = forecast.rental_additive_cv_metrics(spark, sf001).toPandas()
     assert set(found.horizon_days) == set(range(1, 91)) and (found.n > 0).all()
     assert np.allclose(found.rmse ** 2, found.mse) and (found.rmse >= found.mae - 1e-9).all()
     assert found.coverage.between(0, 1).all() and found.smape.between(0, 2).all()
