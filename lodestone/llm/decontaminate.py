@@ -129,21 +129,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct()
     known = sent_if_small(written(_item_fingerprints(items), "fingerprints"))
 
-    # One row more for each document keeps those without a hit; its key is spread and never matches.
+    # Only ids and places go into the search. One row more for each document keeps those without a hit;
+    # its key is spread and never matches.
     none = F.lit(None).cast("long")
     marks = F.concat(F.when(F.col("at") == 0, F.array(none)).otherwise(F.array().cast("array<long>")),
                      _marks(F.col("words")))
     sought = (_segments(texts, ["doc_id"])
-              .select("doc_id", "n_words", "at", "words", marks.alias("marks"))
-              .select("doc_id", "n_words", "at", "words", F.explode_outer("marks").alias("kept"))
+              .select("doc_id", "n_words", "at", F.explode_outer(marks).alias("kept"))
               .withColumn("mark", F.coalesce(F.shiftright("kept", _POSITION_BITS), F.xxhash64("doc_id"))))
-    start = _position(F.col("kept"))
+    met = written(sought.join(known, "mark", "left").where("item_id IS NOT NULL OR windows IS NOT NULL OR kept IS NULL")
+                  .select("doc_id", "n_words", "at", _position(F.col("kept")).alias("start"), "item_id", "windows"), "met")
+
+    # The words of documents with equal fingerprints are fetched once, to compare the passages around these.
+    places = met.where("start IS NOT NULL").select(F.col("doc_id").alias("_doc"), F.col("at").alias("_at"),
+                                                   "start", "item_id", "windows")
+    hit = sent_if_small(written(places.select("_doc").distinct(), "hit"))
+    near = _segments(docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi")
+                     .select("doc_id", words_of(F.col("text")).alias("words")), ["doc_id"])
+    start = F.col("start")
     same = F.filter("windows", lambda w: (start >= w["back"]) & (
         _phrase(F.col("words"), F.greatest(start - w["back"], F.lit(0)), WINDOW) == w["phrase"]))
     spans = F.transform(same, lambda w: F.struct(
         (F.col("at") + start - w["back"]).alias("start"), (F.col("at") + start - w["back"] + WINDOW).alias("end")))
-    hits = (sought.join(known, "mark", "left").where("item_id IS NOT NULL OR windows IS NOT NULL OR kept IS NULL")
-            .select("doc_id", "n_words", "item_id", F.when(F.col("kept").isNotNull(), spans).alias("spans")))
+    zero = F.lit(0).cast("long")
+    hits = (near.join(places, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("at") == F.col("_at")))
+            .select("doc_id", zero.alias("n_words"), "item_id", spans.alias("spans")))
+    hits = hits.unionByName(met.where("start IS NULL").select("doc_id", "n_words"), allowMissingColumns=True)
     short = _short_hits(texts, items)
     if short is not None:
         hits = hits.unionByName(short)

@@ -11,6 +11,7 @@ from lodestone.llm.decontaminate import words_of
 # Usual notices: SPDX identifier, text. A licence may have several.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
@@ -29,10 +30,23 @@ NOTICES = [
                          "the GNU General Public License as published by the Free Software Foundation; either version 2 "
                          "of the License, or (at your option) any later version."),
     ("LGPL-3.0-only", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0-or-later", "This library is free software: you can redistribute it and/or modify it under the terms of "
+                          "the GNU Lesser General Public License as published by the Free Software Foundation, either "
+                          "version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-only", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of "
+                          "the GNU Lesser General Public License as published by the Free Software Foundation; either "
+                          "version 2.1 of the License, or (at your option) any later version."),
     ("AGPL-3.0-only", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
+                          "the GNU Affero General Public License as published by the Free Software Foundation, either "
+                          "version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    # The three-clause licence holds the two-clause one and a third condition, so its texts give both.
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
@@ -45,7 +59,17 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                        "International License."),
 ]
+# Words that tell similar notices apart. A passage must have the same ones as its notice.
+TELLING_WORDS = ["affero", "lesser", "not", "noncommercial", "nc", "sharealike", "sa", "noderivatives", "nd",
+                 "1", "2", "3", "4", "5"]
 
 
 # Line breaks around lines without a letter or digit: empty ones, and such as hold only comment marks.
@@ -64,6 +88,10 @@ def _pairs(words: Column) -> Column:
                                        lambda a, b: F.concat(a, F.lit(" "), b)))
 
 
+def _telling(words: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(F.filter(words, lambda w: w.isin(TELLING_WORDS)))), " ")
+
+
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
     """``license`` and ``notice`` rows for ``find_licenses``."""
     return spark.createDataFrame(notices, "license string, notice string")
@@ -77,7 +105,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Da
     both within their line and across line breaks. Two texts can only
     reach ``least`` if neither has more than ``(2 - least) / least`` times the
     other's different pairs, so a passage meets only notices of a
-    fitting size. Returns
+    fitting size. The ``TELLING_WORDS`` must agree too. Returns
     ``doc_id``, ``license``, ``dice`` (of its best passage) and ``passage``,
     one row per document and licence. A passage counts only for the notice it
     is most like; of equally good passages the first in alphabetical order is
@@ -87,8 +115,9 @@ def find_licenses(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Da
     ratio = (2 - least) / least
     size = F.size("notice_pairs")
     sizes = F.sequence(F.ceil(size / ratio - 1e-9).cast("int"), F.floor(size * ratio + 1e-9).cast("int"))
-    known = written(notices.select("license", _pairs(_words(F.col("notice"))).alias("notice_pairs")).distinct()
-                    .where(size > 0).select("license", "notice_pairs", F.explode(sizes).alias("size")), "notices")
+    words = _words(F.col("notice"))
+    known = written(notices.select("license", _pairs(words).alias("notice_pairs"), _telling(words).alias("telling")).distinct()
+                    .where(size > 0).select("license", "notice_pairs", "telling", F.explode(sizes).alias("size")), "notices")
     bounds = known.agg(F.min("size").alias("low"), F.max("size").alias("high")).first()
     low, high = bounds["low"] or 0, bounds["high"] or 0
 
@@ -107,9 +136,9 @@ def find_licenses(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Da
     dice = 2 * F.size(F.array_intersect("pairs", "notice_pairs")) / (F.size("pairs") + F.size("notice_pairs"))
     # explode_outer: for explode, Spark would add a filter that builds the array a second time.
     found = (docs.select("doc_id", F.explode_outer(fitting).alias("x"))
-             .select("doc_id", "x.passage", _pairs(F.col("x.words")).alias("pairs"))
+             .select("doc_id", "x.passage", _pairs(F.col("x.words")).alias("pairs"), _telling(F.col("x.words")).alias("telling"))
              .withColumn("size", F.coalesce(F.size("pairs"), F.lit(0)))  # never null: a test for that would build the pairs again
-             .join(sent_if_small(known), "size")
+             .join(sent_if_small(known), ["size", "telling"])
              .select("doc_id", "passage", "license", dice.alias("dice")).where(F.col("dice") >= least))
     named = (found.groupBy("doc_id", "passage").agg(F.max(F.struct("dice", "license")).alias("best"))
              .select("doc_id", "best.license", F.struct((-F.col("best.dice")).alias("order"),

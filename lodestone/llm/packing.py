@@ -24,7 +24,7 @@ from lodestone.llm.tokens import encoder, text_batches
 
 END_ID = 2
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-          "sequence_id long, offset long, sequence_length long")
+          "sequence_id long, offset long, sequence_length long, ids array<int>")
 
 
 def balanced_windows(sizes: list[int], windows: int) -> list[list[int]]:
@@ -85,7 +85,7 @@ class _Packer:
         full = total if total & (total - 1) == 0 else self.capacity
         for doc_id, start, ids, doc_tokens in pieces:
             self.done.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()),
-                              doc_tokens, self.sequence, offset, full))
+                              doc_tokens, self.sequence, offset, full, ids.astype(np.int32)))
             offset += len(ids)
         self.sequence += 1
 
@@ -141,8 +141,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, group: int
     A null text counts as empty, so its document holds only ``end_id``; other
     columns than ``doc_id`` and ``text`` are ignored, and repeated rows are
     packed once each. ``capacity`` must be a power of two. One row per piece:
-    where it starts in its document, its length and checksum, and its sequence
-    and offset there. ``sequence_length`` is the length after padding: a
+    where it starts in its document, its length and checksum, its sequence
+    and offset there, and its ``ids``. ``sequence_length`` is the length after padding: a
     sequence whose ids count a power of two needs none. A task numbers its
     sequences from its partition number times 2^32. An empty table gives no rows.
     """

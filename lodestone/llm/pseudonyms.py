@@ -49,6 +49,11 @@ PERSONAL = "|".join([EMAIL, IP_ADDRESS, DATE, SOCIAL_NUMBER, CARD, PHONE, NATION
 
 _DIGITS, _LETTERS, _HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
 _FIRST_DAY, _DAY_PARTS = "1800-01-01", (400, 365)  # dates are permuted among 400 * 365 days
+# Days after the 12th that exist in the same months: days, months, first year, step and number of years.
+_LATE_DATES = [(list(range(13, 29)), list(range(1, 13)), 1800, 1, 400),
+               ([29, 30], [1, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12], 1800, 1, 400),
+               ([31], [1, 3, 5, 7, 8, 10, 12], 1800, 1, 400),
+               ([29], [2], 1904, 4, 49)]
 
 
 class Pseudonymiser:
@@ -100,15 +105,16 @@ class Pseudonymiser:
         return bind(F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0)), replaced)
 
     def _card(self, value: Column) -> Column:
-        """All digits but the last are permuted; the last keeps its distance from the right check digit."""
+        """All digits but the last are permuted, and the last is the right check digit. What has a wrong one stays."""
         def check(digits: Column) -> Column:
             from_right = F.transform(F.reverse(F.regexp_extract_all(digits, F.lit(r"\d"), F.lit(0))),
                                      lambda c, i: c.cast("int") * F.when(i % 2 == 0, 2).otherwise(1))
             return F.pmod(-F.aggregate(from_right, F.lit(0), lambda s, d: s + F.when(d > 9, d - 9).otherwise(d)), F.lit(10))
 
         body = F.regexp_extract(value, r"(?s)^(.*)\d$", 1)
-        return bind(self._filled(body, (_DIGITS,), "card"), lambda new: F.concat(
-            new, F.pmod(F.substring(value, -1, 1).cast("int") - check(body) + check(new), F.lit(10)).cast("string")))
+        valid = F.substring(value, -1, 1).cast("int") == check(body)
+        return F.when(valid, bind(self._filled(body, (_DIGITS,), "card"),
+                                  lambda new: F.concat(new, check(new).cast("string")))).otherwise(value)
 
     def _iban(self, value: Column) -> Column:
         """All but the country is permuted; the check digits keep their distance from the right ones, modulo 97."""
@@ -141,20 +147,48 @@ class Pseudonymiser:
         return F.array_join(self.permuted(octets, F.array_repeat(F.lit(256), 4), "ip"), ".")
 
     def _date(self, value: Column) -> Column:
-        """A date in the same notation; day-first is tried before month-first. What is no date stays."""
+        """A date in the same notation; day-first is tried before month-first. What is no date stays.
+
+        A date is only read month first if its day is over 12. Such dates are permuted
+        among themselves, so that their pseudonyms are read the same way.
+        """
         point = F.when(value.contains("."), ".").otherwise("/")
         full = F.length(value) == 10
         day, month = F.when(full, "dd").otherwise("d"), F.when(full, "MM").otherwise("M")
-        notations = [F.when(value.contains("-"), "yyyy-MM-dd").otherwise(F.concat(day, point, month, point, F.lit("yyyy"))),
-                     F.when(value.contains("-"), "yyyy-MM-dd").otherwise(F.concat(month, point, day, point, F.lit("yyyy")))]
-
-        def moved(notation: Column) -> Column:
-            days = F.datediff(F.try_to_timestamp(value, notation).cast("date"), F.lit(_FIRST_DAY).cast("date"))
-            parts, size = F.array((days / _DAY_PARTS[1]).cast("int"), F.pmod(days, F.lit(_DAY_PARTS[1]))), _DAY_PARTS
-            new = self.permuted(parts, F.array(*map(F.lit, size)), "date")
-            date = bind(new, lambda n: F.date_add(F.lit(_FIRST_DAY).cast("date"), F.get(n, 0) * size[1] + F.get(n, 1)))
-            return F.when(days.between(0, size[0] * size[1] - 1), F.call_function("date_format", date, notation))
-        return F.coalesce(*map(moved, notations), value)
+        usual = F.when(value.contains("-"), "yyyy-MM-dd").otherwise(F.concat(day, point, month, point, F.lit("yyyy")))
+        turned = F.concat(month, point, day, point, F.lit("yyyy"))
+        first, (years, days) = F.lit(_FIRST_DAY).cast("date"), _DAY_PARTS
+
+        def parsed(notation: Column) -> Column:
+            return F.try_to_timestamp(value, notation).cast("date")
+
+        def written(date: Column, notation: Column) -> Column:
+            return F.call_function("date_format", date, notation)
+
+        count = F.datediff(parsed(usual), first)
+        moved = bind(self.permuted(F.array((count / days).cast("int"), F.pmod(count, F.lit(days))), F.array(F.lit(years), F.lit(days)), "date"),
+                     lambda n: F.date_add(first, F.get(n, 0) * days + F.get(n, 1)))
+        return F.coalesce(F.when(count.between(0, years * days - 1), written(moved, usual)),
+                          F.when(parsed(usual).isNull(), written(self._late_date(parsed(turned)), turned)), value)
+
+    def _late_date(self, date: Column) -> Column:
+        """A date after the 12th of a month becomes another one; null outside the years that are permuted."""
+        def kind(days: list[int], months: list[int], first: int, step: int, years: int) -> Column:
+            fits = (F.dayofmonth(date).isin(days) & F.month(date).isin(months)
+                    & F.year(date).between(first, first + step * (years - 1)) & ((F.year(date) - first) % step == 0))
+            return F.when(fits, F.struct(
+                F.lit(first).alias("first"), F.lit(step).alias("step"), F.lit(years).alias("years"),
+                F.array(*map(F.lit, months)).alias("months"), F.array(*map(F.lit, days)).alias("days")))
+
+        def moved(k: Column) -> Column:
+            parts = F.array(((F.year(date) - k["first"]) / k["step"]).cast("int"),
+                            F.array_position(k["months"], F.month(date)).cast("int") - 1,
+                            F.array_position(k["days"], F.dayofmonth(date)).cast("int") - 1)
+            new = self.permuted(parts, F.array(k["years"], F.size(k["months"]), F.size(k["days"])), "late date")
+            return bind(new, lambda n: F.make_date(k["first"] + F.get(n, 0) * k["step"], F.get(k["months"], F.get(n, 1)),
+                                                   F.get(k["days"], F.get(n, 2))))
+
+        return bind(F.coalesce(*[kind(*k) for k in _LATE_DATES]), lambda k: F.when(k.isNotNull(), moved(k)))
 
     def pseudonym(self, value: Column) -> Column:
         """The pseudonym of one string that matches ``PERSONAL``."""
@@ -185,7 +219,8 @@ def pseudonymise(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
     hexadecimal secrets. Phone numbers are found in international notation and
     as written in English, French, German and Spanish texts; without a country
     code, a leading 0 or separators they can't be told from other numbers and
-    stay. Card and international account numbers stay valid, or invalid, under
+    stay. A card number is only one if its check digit is right, as is that of
+    its pseudonym. International account numbers stay valid, or invalid, under
     their check digits. Null texts, texts without such data and all other columns stay
     as they are. ``undo`` with the same ``key`` restores the texts.
     """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestone.llm import (alignment, decontaminate, language, licenses, packing, page_text, pseudonyms, quality,
@@ -10,12 +13,16 @@ from lodestone.llm.tokens import tokenizer_path
 from lodestone.session import run_dir
 from lodestone.sources.tables import load
 
+log = logging.getLogger(__name__)
 PSEUDONYM_KEY = "spark.lodestone.pseudonymKey"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key from the session's settings; without one a fixed key is used, which protects nothing."""
-    return spark.conf.get(PSEUDONYM_KEY, "set-your-own-key")
+    """The key from the session's settings; without one a random key is made, which holds for this session only."""
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        log.warning("%s is not set: pseudonyms of this session can't be undone or linked with others", PSEUDONYM_KEY)
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,7 +153,7 @@ def test_contamination_matches_brute_force(spark, monkeypatch):
 
 def test_license_notices(spark):
     rows = [(1, "Some words. Released under the MIT licence. More of them.\nOther line"), (2, "LICENSED under the Apache License, Version 2.0!!"),
-            (3, "The MIT was released under other terms"), (4, None), (5, ""), (6, NOTICES[2][1] + "\nSecond line"), (1, "Released under the MIT license")]
+            (3, "The MIT was released under other terms"), (4, None), (5, ""), (6, NOTICES[3][1] + "\nSecond line"), (1, "Released under the MIT license")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, license string")
     found = {(r["doc_id"], r["license"]): r["dice"] for r in find_licenses(docs, notice_table(spark, NOTICES)).collect()}
     assert found == {(1, "MIT"): 1.0, (2, "Apache-2.0"): 1.0, (6, "MIT"): 1.0}
@@ -161,13 +161,33 @@ def test_license_notices(spark):
 
 
 def test_license_notices_across_line_breaks(spark):
-    program = NOTICES[6][1].replace("modify it", "modify\n * it").replace("published by", "published by\n * ")
+    program = dict(NOTICES)["GPL-3.0-or-later"].replace("modify it", "modify\n * it").replace("published by", "published by\n * ")
     rows = [(1, "This file is part of the tools. This work is licensed under the GNU General\nPublic License, version 3. Ask us for other terms of use."),
             (2, f"/*\n * Tools for towns\n *\n * {program}\n *\n * It comes without any warranty, to the extent the law permits.\n */\nint a;")]
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notice_table(spark, NOTICES)).collect()
     assert {(r["doc_id"], r["license"], r["dice"]) for r in found} == {(1, "GPL-3.0-only", 1.0), (2, "GPL-3.0-or-later", 1.0)}
 
 
+def test_similar_licenses_are_told_apart(spark):
+    header = ("This {0} is free software{3} you can redistribute it and/or modify it under the terms of the GNU {1}General Public "
+              "License as published by the Free Software Foundation{4} either version {2} of the License, or (at your option) any later version.")
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    cases = {
+        header.format("program", "Affero ", "3", ":", ","): "AGPL-3.0-or-later", header.format("program", "", "3", ":", ","): "GPL-3.0-or-later",
+        header.format("library", "Lesser ", "2.1", ";", ";"): "LGPL-2.1-or-later", header.format("program", "", "2", ";", ";"): "GPL-2.0-or-later",
+        bsd: "BSD-2-Clause", "Licensed under the MIT License.": "MIT",
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1-only",
+        "This work is not licensed under the GNU General Public License, version 3.": None,
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only"}
+    for terms in ("NonCommercial-ShareAlike", "NonCommercial-NoDerivatives", "ShareAlike", "NonCommercial"):
+        short = {"NonCommercial": "NC", "ShareAlike": "SA", "NoDerivatives": "ND"}
+        cases[f"This work is licensed under a Creative Commons Attribution-{terms} 4.0 International License."] = (
+            "CC-BY-" + "-".join(short[t] for t in terms.split("-")) + "-4.0")
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r["doc_id"]: r["license"] for r in find_licenses(docs, notice_table(spark, NOTICES)).collect()}
+    assert {t: found.get(i) for i, t in enumerate(cases)} == cases
+
+
 def test_repeated_license_notices(spark):
     rows = [(n, " | ".join(["Licensed under CC BY 4.0"] * n)) for n in (1, 2, 3, 500)]
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notice_table(spark, NOTICES)).collect()
@@ -224,3 +244,18 @@ def test_pseudonyms_of_european_phone_and_account_numbers(spark):
     for key in ("key", "other", "third"):
         back = pseudonymise(pseudonymise(docs, key), key, undo=True).orderBy("doc_id").collect()
         assert [r["text"] for r in back] == rows
+
+
+def test_month_first_dates_and_checked_card_numbers(spark):
+    # All dates and numbers here are made up for the test.
+    dates = [f"{m:02}/{d:02}/{y}" for y in (1801, 1999, 2001) for m in range(1, 13) for d in (12, 13, 28, 30, 31)
+             if d < 30 or m != 2 and (d < 31 or m in (1, 3, 5, 7, 8, 10, 12))] + ["02/29/2000", "02/29/1904", "2/29/2000", "1/13/2001", "2/3/2001"]
+    cards = ["4111111111111111", "5555 5555 5555 4444", "378282246310005"]
+    numbers = ["9780306406157", "1700000000000", "4111111111111112"]  # a book, a time in milliseconds, a wrong check digit
+    docs = spark.createDataFrame([(i, f"on {t}.") for i, t in enumerate(dates + cards + numbers)], "doc_id long, text string")
+    new = pseudonymise(docs, "key")
+    found = [r["text"] for r in new.orderBy("doc_id").collect()]
+    plain = [r["text"] for r in docs.orderBy("doc_id").collect()]
+    assert found[-3:] == plain[-3:] and all(a != b for a, b in zip(found[len(dates):-3], plain[len(dates):]))
+    assert len(set(found)) == len(set(plain)) and sum(a == b for a, b in zip(found, plain[:len(dates)])) <= 1
+    assert [r["text"] for r in pseudonymise(new, "key", undo=True).orderBy("doc_id").collect()] == plain
