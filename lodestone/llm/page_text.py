@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A tag that nothing closes ends before the next one. So no place is read again for every tag before it.
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>?|<\?[^>]*>?|"
-                    r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(?=/?[a-zA-Z!?])[^<]*\Z", re.S)
+                    r"<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)(?:>|(?=<))|<(?=/?[a-zA-Z!?])[^<]*+\Z", re.S)
 _LABEL = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose content is not text of the page. Only those of the second set can run to the end of the page.
 _RAW = {"script", "style", "noscript", "template", "svg", "iframe", "title", "textarea", "select", "button",
@@ -26,7 +28,7 @@ _RAW = {"script", "style", "noscript", "template", "svg", "iframe", "title", "te
 _TO_THE_END = {"script", "style"}
 # A second opening tag of these shows that the first was never closed.
 _NOT_NESTED = {"select", "button", "canvas", "video", "audio"}
-_RAW_TAG = {name: re.compile(rf"<(/?){name}(?=[\s/>])[^>]*>", re.I) for name in _RAW}
+_RAW_TAG = {name: re.compile(rf"<(/?){name}(?=[\s/>])[^<>]*+(?:>|(?=<))", re.I) for name in _RAW}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that don't end a block of text.
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
@@ -108,15 +110,28 @@ def _after_raw(html: str, at: int, name: str, unclosed: set[str]) -> int:
     return len(html) if name in _TO_THE_END else at
 
 
-def _close_implied(path: list[_Element], name: str) -> None:
-    """Drop from the open elements those that an opening tag ends."""
-    for ends, stops in _CLOSES.get(name, ()):
-        for depth in range(len(path) - 1, 0, -1):
-            if path[depth].name in ends:
-                del path[depth:]
-                break
-            if path[depth].name in stops:
-                break
+class _Path:
+    """The open elements, outermost first, with the number of each name."""
+
+    def __init__(self, page: _Element):
+        self.elements, self._open = [page], Counter()
+
+    def open(self, element: _Element) -> None:
+        self.elements.append(element)
+        self._open[element.name] += 1
+
+    def close(self, names: set[str], stops: Iterable[str] = ()) -> None:
+        """Close the innermost element with one of ``names``, and all in it, unless one of ``stops`` lies in between."""
+        if not any(self._open[n] for n in names):
+            return
+        for depth in range(len(self.elements) - 1, 0, -1):
+            if self.elements[depth].name in names:
+                for e in self.elements[depth:]:
+                    self._open[e.name] -= 1
+                del self.elements[depth:]
+                return
+            if self.elements[depth].name in stops:
+                return
 
 
 def _wrappers(elements: list[_Element]) -> set[_Element]:
@@ -169,7 +184,7 @@ def _place(elements: list[_Element]) -> None:
 def page_tokens(html: str) -> list[_Token]:
     """Tags and text runs of a page; comments, scripts and the like are left out."""
     elements = [_Element("", None, "")]
-    path = elements[:]  # open elements
+    path = _Path(elements[0])
     unclosed: set[str] = set()
     found: list[tuple[str, str, int, _Element]] = []  # name, text, count, element
     at = 0
@@ -177,8 +192,8 @@ def page_tokens(html: str) -> list[_Token]:
     def add_text(text: str) -> None:
         text = unescape(text)
         count = len(text.split())
-        path[-1].words += count
-        found.append(("", text, count, path[-1]))
+        path.elements[-1].words += count
+        found.append(("", text, count, path.elements[-1]))
 
     for m in _TOKEN.finditer(html):
         if m.start() < at:
@@ -190,20 +205,18 @@ def page_tokens(html: str) -> list[_Token]:
         if not name:
             continue
         if m[1]:
-            found.append(("/" + name, "", 1, path[-1]))
-            for depth in range(len(path) - 1, 0, -1):
-                if path[depth].name == name:
-                    del path[depth:]
-                    break
+            found.append(("/" + name, "", 1, path.elements[-1]))
+            path.close({name})
             continue
         if name in _RAW and not m[3].endswith("/"):
             at = _after_raw(html, at, name, unclosed)
             continue
-        _close_implied(path, name)
-        elements.append(_Element(name, path[-1], m[3]))
+        for ends, stops in _CLOSES.get(name, ()):
+            path.close(ends, stops)
+        elements.append(_Element(name, path.elements[-1], m[3]))
         found.append((name, "", 1, elements[-1]))
         if name not in _VOID and not m[3].endswith("/"):
-            path.append(elements[-1])
+            path.open(elements[-1])
     if at < len(html):
         add_text(html[at:])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 import numpy as np
 
@@ -259,3 +260,10 @@ def test_month_first_dates_and_checked_card_numbers(spark):
     assert found[-3:] == plain[-3:] and all(a != b for a, b in zip(found[len(dates):-3], plain[len(dates):]))
     assert len(set(found)) == len(set(plain)) and sum(a == b for a, b in zip(found, plain[:len(dates)])) <= 1
     assert [r["text"] for r in pseudonymise(new, "key", undo=True).orderBy("doc_id").collect()] == plain
+
+
+def test_malformed_pages_take_time_in_proportion():
+    for part in ("<a ", "<a href=\"x>", "<a b='", "<div>", "</b>", "<p><b>", "<select ", "<li><i>", "<!", "<a \"' ", "<table><td>"):
+        begun = time.process_time()
+        main_text("<p>First words.</p>" + part * (1_000_000 // len(part)), DEFAULT_WEIGHTS)
+        assert time.process_time() - begun < 30, part  # a megabyte of open tags took hours
