@@ -54,37 +54,58 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "br
                 "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 # Of these, the words that also name the layout of a page or of its text.
 _LAYOUT_WORDS = {"sidebar", "widget"}
+# Of these, the words that also name what a text is about, as in share-prices or notice-period.
+_TOPIC_WORDS = {"banner", "consent", "menu", "notice", "promo", "related", "share", "sharing", "social", "sponsor"}
+# Words that may follow them in the name of a side part, as in share-buttons or notice-box.
+_PART_WORDS = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "card", "container",
+               "content", "form", "icons", "info", "inline", "inner", "item", "items", "left", "links", "list", "media",
+               "message", "outer", "panel", "posts", "right", "row", "section", "slot", "stories", "strip", "text", "top",
+               "unit", "wrap", "wrapper"}
 # Labels such as has-sidebar and noAds tell about a part what it has, not what it is.
 _HAS = re.compile(r"(?<![a-z])(?:has|no|non|with|without)[-_]\S*")
 #: Scores used for tokens that the labelled pages don't show: words in and outside side parts, and tags.
 DEFAULT_WEIGHTS = {"words": 1.0, "aside": -0.5, "side tag": -0.5, "tag": -0.5}
 _MOST = 3.0
+# Cells and rows structure a table's text; within the main text they don't count against it.
+_TABLE_PARTS = {"table", "caption", "colgroup", "col", "thead", "tbody", "tfoot", "tr", "td", "th"}
 
 
-def _names(attributes: str) -> set[str]:
+def _labels(attributes: str) -> list[list[str]]:
+    """The words of each class, id, role and property of a tag."""
     found = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)) if attributes else ""
     if not found:
-        return set()
-    return set(re.findall(r"[a-z]+", _HAS.sub(" ", re.sub(r"([a-z])([A-Z])", r"\1-\2", found).lower()))) | (
-        {"articlebody"} if "articlebody" in found.lower() else set())
+        return []
+    spaced = _HAS.sub(" ", re.sub(r"([a-z])([A-Z])", r"\1-\2", found).lower())
+    return [re.findall(r"[a-z]+", label) for label in spaced.split()] + (
+        [["articlebody"]] if "articlebody" in found.lower() else [])
+
+
+def _names_part(label: list[str]) -> bool:
+    """Whether a label names a side part by itself: its last word does, save for words such as box or list."""
+    if any(w in _ASIDE_WORDS - _TOPIC_WORDS for w in label):
+        return True
+    return next((w in _ASIDE_WORDS for w in reversed(label) if w not in _PART_WORDS), False)
 
 
 class _Element:
     """An element of a page: what its tag says about it, and what the rest of the page makes of it."""
 
-    __slots__ = ("name", "up", "beside", "layout", "marked", "words", "aside", "main", "within")
+    __slots__ = ("name", "up", "beside", "layout", "marked", "words", "linked", "unsure", "aside", "main", "within")
 
     def __init__(self, name: str, up: _Element | None, attributes: str):
         self.name, self.up = name, up
-        labels = _names(attributes)
+        found = _labels(attributes)
+        labels = {w for label in found for w in label}
         side = labels & _ASIDE_WORDS if name not in ("body", "html", "article", "main") else set()
         self.beside = name in _ASIDE or name == "form" or bool(side)
         self.layout = name not in _ASIDE and side <= _LAYOUT_WORDS
+        # Its labels may tell what the text is about; then its links decide, if it stands within the main text.
+        self.unsure = bool(side) and name not in _ASIDE and name != "form" and not any(map(_names_part, found))
         # 3: main content anywhere, 2: unless in a side part, 1: so too, but perhaps a comment or an advert
         self.marked = (3 if name == "main" or "articlebody" in labels else
                        1 if name == "article" and labels & _ASIDE_WORDS else
                        2 if name == "article" or "main" in labels and not self.beside else 0)
-        self.words = 0
+        self.words = self.linked = 0
         self.aside = self.main = self.within = False
 
 
@@ -120,6 +141,9 @@ class _Path:
         self.elements.append(element)
         self._open[element.name] += 1
 
+    def holds(self, name: str) -> bool:
+        return self._open[name] > 0
+
     def close(self, names: set[str], stops: Iterable[str] = ()) -> None:
         """Close the innermost element with one of ``names``, and all in it, unless one of ``stops`` lies in between."""
         if not any(self._open[n] for n in names):
@@ -161,13 +185,22 @@ def _wrappers(elements: list[_Element]) -> set[_Element]:
     return found
 
 
+def _texts(elements: list[_Element]) -> set[_Element]:
+    """Elements whose labels leave open whether they are side parts, and that hold more plain words than links."""
+    plain = {e: e.words - 2 * e.linked for e in elements}
+    for e in reversed(elements[1:]):
+        plain[e.up] += plain[e]
+    return {e for e in elements if e.unsure and plain[e] > 0}
+
+
 def _place(elements: list[_Element]) -> None:
     """Decide for all elements whether they are side parts, main content, or within the element of the main text."""
     around = _wrappers(elements) if any(e.beside for e in elements) else set()
+    texts = _texts(elements) if any(e.unsure for e in elements) else set()
     for e in elements[1:]:
         # A page's own header is a side part; the header of an article holds its title.
         e.aside = e.marked < 3 and e not in around and (
-            e.up.aside or e.beside or e.name == "header" and not e.up.main)
+            e.up.aside or e.beside and not (e.up.main and e in texts) or e.name == "header" and not e.up.main)
         e.main = e.within = e.up.main or e.marked > 0 and not e.aside
     if not any(e.main for e in elements):
         held = {e: 0 if e.aside else e.words for e in elements}
@@ -179,6 +212,8 @@ def _place(elements: list[_Element]) -> None:
             inmost[-1].within = True
             for e in elements[1:]:
                 e.within = e.within or e.up.within
+                if e.up.within and e.aside:
+                    e.aside = e.up.aside or e.name == "header" or e.beside and e not in texts
 
 
 def page_tokens(html: str) -> list[_Token]:
@@ -193,6 +228,7 @@ def page_tokens(html: str) -> list[_Token]:
         text = unescape(text)
         count = len(text.split())
         path.elements[-1].words += count
+        path.elements[-1].linked += count if path.holds("a") else 0
         found.append(("", text, count, path.elements[-1]))
 
     for m in _TOKEN.finditer(html):
@@ -277,11 +313,12 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 def main_text(html: str, weights: dict[str, float]) -> str:
     """Text blocks of the best stretch of a page, joined by blank lines; side parts within it are left out.
 
-    Side parts within the element of the main text count nothing, so they don't cut off what follows them.
+    Side parts and the cells of tables count nothing within the element of the main text, so they don't cut off
+    what follows them.
     """
     tokens = page_tokens(html)
-    start, end = best_stretch([0.0 if t.aside and t.within else weights.get(t.kind, weights["tag"]) * t.count
-                               for t in tokens])
+    start, end = best_stretch([0.0 if t.within and (t.aside or t.kind.lstrip("/") in _TABLE_PARTS) else
+                               weights.get(t.kind, weights["tag"]) * t.count for t in tokens])
     blocks, parts = [], []
     for t in tokens[start:end]:
         if t.breaks:

@@ -102,6 +102,24 @@ def test_side_parts_within_the_text_do_not_cut_it():
         assert main_text(page, DEFAULT_WEIGHTS) == f"A title\n\n{TOLD}\n\nThe last words."
 
 
+def test_class_names_that_tell_the_topic_keep_the_text():
+    text = ("<h2 class=banner-title>Bread and flags</h2><p class=share-prices>The prices of shares rose.</p>"
+            "<div class=social-policy><p>Schools <a href=/x>were</a> built.</p></div><p class=notice-period>It takes three months.</p>")
+    side = ("<div class=share-buttons>Send it to all your friends</div><p class=notice>The shop is closed on Sunday</p>"
+            "<div class=related-reading><a href=/a>Ten more towns</a> <a href=/b>Old bridges</a></div>"
+            "<div class=site-banner>Buy two books</div><div class=comment-card>I like this town</div>")
+    for tag in ("article", "div"):
+        page = f"<body><nav>Home</nav><{tag}>{STORY}{text}{side}<p>The last words.</p></{tag}></body>"
+        assert main_text(page, DEFAULT_WEIGHTS) == "\n\n".join([
+            TOLD, "Bread and flags", "The prices of shares rose.", "Schools were built.", "It takes three months.", "The last words."])
+
+
+def test_tables_of_short_cells_do_not_cut_the_text():
+    table = "<table>" + "<tr><td>Oslo</td><td>7</td><td></td></tr>" * 30 + "</table>"
+    page = f"<body><nav>Home</nav><div>{STORY}{table}<p>So it was.</p></div></body>"
+    assert main_text(page, DEFAULT_WEIGHTS) == "\n\n".join([TOLD, *["Oslo", "7"] * 30, "So it was."])
+
+
 def test_unclosed_tags_keep_the_text_after_them():
     for page, want in [(f"<p class=ad>Buy now{STORY}", TOLD), ("<p class=ad><i>Buy now<p>One two three<p>Four five", "One two three\n\nFour five"),
                        ("<ul><li class=ad>Buy now<li>One two three<li>Four five</ul>", "One two three\n\nFour five"),
