@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lodestone.operators.seasonal import (auto_forecasts, choose_order, fit_seasonal, seasonal_forecasts,
                                            seasonal_lags)
+from lodestone.operators.timeseries import trailing_horizons
 from lodestone.plans import forecast, forecast_sql
 from tests.oracle import assert_same_rows
 
@@ -77,6 +79,47 @@ def test_additive_forecast_has_168_steps_and_ordered_interval(spark, sf0001):
     assert (out.yhat_lower <= out.yhat).all() and (out.yhat <= out.yhat_upper).all()
 
 
+def test_additive_model_finds_a_trend_change_and_covers_later_hours(spark):
+    # Made-up series: the trend of every key turns at its middle; the last fifth is held out.
+    rng, n, keys = np.random.default_rng(5), 3000, 6
+    t = np.arange(n)
+    start = np.datetime64("2020-01-01T00")
+    rows = pd.concat([pd.DataFrame({
+        "station_id": k, "date_time": start + t.astype("timedelta64[h]"),
+        "rented_bike_count": 200 + 0.1 * t - 0.16 * np.maximum(t - 1200, 0) + 30 * np.sin(2 * np.pi * t / 24) + rng.normal(0, 10, n)})
+        for k in range(keys)])
+    data = spark.createDataFrame(rows).withColumn("date_time", F.col("date_time").cast("timestamp_ntz"))
+    cut = F.lit(str(start + np.timedelta64(2400, "h"))).cast("timestamp_ntz")
+    coefs, names = forecast.fit_additive(data.where(F.col("date_time") < cut), "station_id")
+    places = np.array([0.8 * j / 26 for j in range(1, 26)])
+    for row in coefs.collect():
+        changes = np.array([c for c, name in zip(row["_coef"], names) if name.startswith("cp")])
+        assert (changes == 0).sum() >= 15  # few changes are left
+        assert abs((changes * places).sum() / changes.sum() - 0.5) < 0.05  # and they lie around the planted one
+    later = forecast.score_additive(data.where(F.col("date_time") >= cut), coefs, "station_id").toPandas()
+    inside = (later.rented_bike_count >= later.yhat_lower) & (later.rented_bike_count <= later.yhat_upper)
+    assert 0.7 < inside.mean() < 0.95
+    width = (later.yhat_upper - later.yhat_lower).groupby(later.date_time).mean()
+    assert width.is_monotonic_increasing and width.iloc[0] == pytest.approx(2 * forecast.Z80 * 10, rel=0.1)
+
+
+def test_trailing_horizons_match_plain_windows(spark):
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"key": rng.integers(0, 3, 400), "day": rng.integers(1, 30, 400)})
+    found = trailing_horizons(spark.createDataFrame(rows), ["key"], "day", 0.1).toPandas()
+    want = set()
+    for key, days in rows.groupby("key").day:
+        counts = days.value_counts().sort_index()
+        for until in counts.index:
+            held = 0
+            for day in reversed(counts.loc[:until].index):
+                want.add((key, day, until))
+                held += counts[day]
+                if held >= int(0.1 * len(days)):
+                    break
+    assert set(found.itertuples(index=False, name=None)) == want and len(found) == len(want)
+
+
 def test_components_add_up(spark, sf0001):
     out = forecast.rental_forecast_components(spark, sf0001).toPandas()
     np.testing.assert_allclose(out.trend + out.weekly + out.daily, out.yhat, rtol=1e-9, atol=1e-6)
