@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions.columns import combine_date_hour, is_weekend
+from lodestone.operators.bootstrap import mean_band
 from lodestone.operators.clean import bucket_categories, validate_rows
 from lodestone.operators.explore import (box_stats, correlation_matrix, loess, mean_line,
                                          prob_grid, scatter_grid)
@@ -154,6 +155,11 @@ def rental_hourly_mean_line(spark: SparkSession, data_dir: str) -> DataFrame:
         "season", "hour", "n", "mean", "sd", "lo", "hi", "overall")
 
 
+def rental_hourly_mean_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rentals by season and hour with 95% bands from a thousand bootstrap replicates."""
+    return mean_band(prepared(spark, data_dir), ["station_id", "date_time"], "rented_bike_count", ["season", "hour"])
+
+
 def rental_temperature_loess(spark: SparkSession, data_dir: str) -> DataFrame:
     return loess(prepared(spark, data_dir), "temperature", "rented_bike_count", 0.3, 50)
 

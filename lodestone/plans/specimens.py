@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.functions.distributions import t_quantile
+from lodestone.operators.bootstrap import line_band
 from lodestone.operators.explore import (box_outliers, kernel_density, pair_grid, prob_grid,
                                          qq_normal, qq_two_sample, regression_line)
 from lodestone.operators.features import repeated_kfold, standardize
@@ -81,6 +82,11 @@ def specimen_bill_regression_line(spark: SparkSession, data_dir: str) -> DataFra
                            ["species"])
 
 
+def specimen_bill_line_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill depth by bill length: each species' fitted line with its bootstrapped 95% band at 100 points."""
+    return line_band(specimens(spark, data_dir), [ID], "bill_length_mm", "bill_depth_mm", ["species"])
+
+
 def specimen_mass_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_outliers(specimens(spark, data_dir), "body_mass_g", ["species"]).select(
         ID, "species", "body_mass_g", "low_fence", "high_fence")
