@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +85,7 @@ class _Packer:
         full = total if total & (total - 1) == 0 else self.capacity
         for doc_id, start, ids, doc_tokens in pieces:
             self.done.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()),
-                              doc_tokens, self.sequence, offset, full, ids.astype(np.int32)))
+                              doc_tokens, self.sequence, offset, full, ids))
             offset += len(ids)
         self.sequence += 1
 
@@ -126,12 +126,15 @@ class _Packer:
         if self.open:
             self._close_group()
 
-    def rows(self) -> pd.DataFrame:
+    def rows(self) -> pa.RecordBatch:
+        """The finished pieces; all their ids lie in one array, so none is converted by itself."""
         names = [c.split()[0] for c in PIECES.split(", ")]
-        out = pd.DataFrame(self.done, columns=names)
-        out["doc_id"] = out["doc_id"].astype("Int64")
+        *columns, ids = zip(*self.done) if self.done else [()] * len(names)
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
         self.done = []
-        return out
+        return pa.record_batch([*(pa.array(c, pa.int64()) for c in columns),
+                                pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, group: int = 64,
@@ -149,18 +152,17 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, group: int
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoder(tokenizer_file)
         packer = _Packer(capacity, group, TaskContext.get().partitionId() << 32)
         for batch in batches:
-            ids_of, texts = batch["doc_id"].tolist(), batch["text"].tolist()
+            ids_of, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
             for begin, end in text_batches(texts):
                 for doc_id, ids in zip(ids_of[begin:end], tokenizer.encode(texts[begin:end])):
-                    packer.add(None if pd.isna(doc_id) else int(doc_id),
-                               np.append(ids, np.uint32(end_id)))
+                    packer.add(doc_id, np.append(ids, np.uint32(end_id)))
                 yield packer.rows()
         packer.finish()
         yield packer.rows()
 
     return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(run, PIECES))
+            .mapInArrow(run, PIECES))
