@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodestone.plans.rentals import prepare
 from lodestone.session import run_dir
-from lodestone.sources.tables import RENTAL_HOURS
+from lodestone.sources.tables import RENTAL_HOURS, table_files
 
 TARGET_COLUMNS = ["station_id", "date_time", "rented_bike_count", "functioning_day"]
 
@@ -34,5 +34,5 @@ def target(spark: SparkSession, work_dir: str) -> DataFrame:
 def rental_hours_ingest_restart(spark: SparkSession, data_dir: str,
                                 work_dir: str | None = None) -> DataFrame:
     work = work_dir or run_dir(spark, "rental_ingest")
-    start(spark, data_dir, work, "rental_hours.parquet").awaitTermination()
+    start(spark, table_files(data_dir, "rental_hours"), work).awaitTermination()
     return target(spark, work)

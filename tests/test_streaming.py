@@ -86,3 +86,14 @@ def test_ingest_restart_writes_every_row_once(spark, sf001):
     exp = rentals.prepared(spark, sf001).select(*ingest.TARGET_COLUMNS)
     assert got.count() == exp.count()
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("rental_hours", "inquiries"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    for query in (ingest.rental_hours_ingest_restart, rental_totals.rental_stream_hourly_totals):
+        one_file, many = query(spark, sf0001), query(spark, folder)
+        assert one_file.count() == many.count() > 0
+        assert one_file.exceptAll(many).count() == 0
+    assert inquiry_upsert.inquiry_stream_daily_conversion(spark, folder).count() > 0
