@@ -51,7 +51,7 @@ class WaveletMatrix:
             before.append(np.concatenate([[0], np.cumsum(counts)]).astype(np.uint32).tobytes())
             planes.append(np.packbits(ones).tobytes())
             zeros.append(int(len(ones) - ones.sum()))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = ids[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])]  # faster than by masks
         return cls(len(ids), planes, zeros, before)
 
     def _rank(self, plane: int, at: int) -> int:
@@ -117,8 +117,8 @@ class WaveletMatrix:
         for plane in reversed(range(len(self.planes))):
             ones = np.unpackbits(self._bits[plane], count=self.length).astype(bool)
             behind, out = out, np.empty(self.length, kind)
-            out[~ones] = behind[:self.zeros[plane]]
-            out[ones] = behind[self.zeros[plane]:] | kind(1 << (len(self.planes) - 1 - plane))
+            out[np.flatnonzero(~ones)] = behind[:self.zeros[plane]]
+            out[np.flatnonzero(ones)] = behind[self.zeros[plane]:] | kind(1 << (len(self.planes) - 1 - plane))
         return out.astype(np.uint32)
 
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _JOINED = 200
@@ -80,28 +82,30 @@ class ChunkEncoder:
             out[i] = ids
         if not simple:
             return out
-        parts = [texts[i].split(" ") for i in simple]
-        first = self._whole([p[0] for p in parts])
-        rest = [p[1:] for p in parts]
-        counts = np.array([len(p) for p in rest])
-        at = np.fromiter(map(self._index.get, chain.from_iterable(rest), repeat(-1)), np.int64, counts.sum())
-        missing = np.flatnonzero(at < 0)
+        parts = pc.split_pattern(pa.array([texts[i] for i in simple], pa.large_string()), " ")
+        edges, chunks = parts.offsets.to_numpy(), parts.flatten()
+        first = self._whole(chunks.take(pa.array(edges[:-1])).to_pylist())
+        later = np.ones(len(chunks), bool)
+        later[edges[:-1]] = False
+        rest = chunks.filter(pa.array(later)).dictionary_encode()
+        names = rest.dictionary.to_pylist()  # each different chunk is looked up once
+        place = np.fromiter(map(self._index.get, names, repeat(-1)), np.int64, len(names))
+        missing = np.flatnonzero(place < 0)
         starts, lengths, known = self._starts, self._lengths, self._ids
         if len(missing):
-            every = list(chain.from_iterable(rest))
-            fresh: dict[str, int] = {}
-            for i in missing.tolist():
-                at[i] = len(starts) + fresh.setdefault(every[i], len(fresh))
-            ids, n = self._chunk_ids(list(fresh))
+            fresh = [names[i] for i in missing.tolist()]
+            place[missing] = len(starts) + np.arange(len(fresh))
+            ids, n = self._chunk_ids(fresh)
             starts = np.concatenate([starts, len(known) + np.cumsum(n) - n])
             lengths, known = np.concatenate([lengths, n]), np.concatenate([known, ids])
             if len(starts) <= self._max_chunks:
                 self._index.update(zip(fresh, range(len(self._starts), len(starts))))
                 self._starts, self._lengths, self._ids = starts, lengths, known
+        at = place[rest.indices.to_numpy()]
         n = lengths[at]
         ends = np.cumsum(n)
         flat = known[np.repeat(starts[at] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)]
-        edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+        edges = np.concatenate([[0], ends])[edges - np.arange(len(edges))]  # without the first chunks
         for k, i in enumerate(simple):
             out[i] = np.concatenate([first[k], flat[edges[k]:edges[k + 1]]])
         return out

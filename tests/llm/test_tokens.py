@@ -24,6 +24,20 @@ def test_chunked_encoding_equals_whole_encoding(name):
         assert all(np.array_equal(a, b) for a, b in zip(encoder.encode(texts), encoder._whole(texts)))
 
 
+def test_each_different_chunk_of_a_batch_is_looked_up_once():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    encoder = ChunkEncoder(tokenizer_path("byte_bpe_50k.json"))
+    encoder._index = Counted()
+    encoder.encode(["first" + " again" * 50 + " last", "other again"])
+    assert encoder._index.asked == 2  # again, last
+
+
 def test_windows_are_balanced_and_within_capacity():
     sizes = np.random.default_rng(1).integers(1, 900, 200).tolist()
     windows = balanced_windows(sizes, 10)
