@@ -30,8 +30,13 @@ def value_counts_table(df: DataFrame, value: str | Column, by: Sequence[str] = (
     return base.filter(F.col("v").isNotNull()).groupBy(*_keys(by), "v").agg(F.count("*").alias("c"))
 
 
-def ranked(freq: DataFrame, by: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:
-    """Add 0-based rank ranges [start, end) and group size ``n`` to a (by..., v, c) table."""
+def ranked(freq: DataFrame, by: Sequence[str] = (), buckets: int = BUCKETS,
+           targets: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Add 0-based rank ranges [start, end) and group size ``n`` to a (by..., v, c) table.
+
+    With ``targets`` (see :func:`rank_hits`) the column ``_targets`` holds
+    those within the ranks of the value's bucket.
+    """
     keys = _keys(by)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = freq.groupBy(*keys).agg(
@@ -44,7 +49,11 @@ def ranked(freq: DataFrame, by: Sequence[str] = (), buckets: int = BUCKETS) -> D
         "_off": F.coalesce(F.sum("_bc").over(wk.orderBy("_b").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)),
         "n": F.sum("_bc").over(wk),
-    }).drop("_bc")
+    })
+    if targets is not None:
+        tot = tot.withColumn("_targets", F.filter(targets(F.col("n")), lambda t: (t["rank"] >= F.col("_off")) & (
+            t["rank"] < F.col("_off") + F.col("_bc"))))
+    tot = tot.drop("_bc")
     wb = Window.partitionBy(*keys, "_b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     out = fb.join(tot, keys + ["_b"]).withColumn("end", F.col("_off") + F.sum("c").over(wb))
     return out.withColumn("start", F.col("end") - F.col("c")).drop("_off", "_b")
@@ -58,8 +67,8 @@ def rank_hits(freq: DataFrame, targets: Callable[[Column], Column],
     (plus any tag fields) for a group of ``n`` values. The result has one row
     per group and target: (by..., tag fields..., rank, v, n).
     """
-    r = ranked(freq, by)
-    hits = F.filter(targets(F.col("n")),
+    r = ranked(freq, by, targets=targets)
+    hits = F.filter("_targets",
                     lambda t: (t["rank"] >= F.col("start")) & (t["rank"] < F.col("end")))
     return r.select(*_keys(by), "v", "n", F.explode(hits).alias("t")).select(
         *_keys(by), "t.*", "v", "n")

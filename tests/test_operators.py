@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodestone.functions.columns import ratio
 from lodestone.operators.explore import histogram
 from lodestone.operators.features import hash_rank
-from lodestone.operators.quantiles import quantiles
+from lodestone.operators.quantiles import quantiles, ranked, value_counts_table
 
 
 def test_quartiles_of_the_stated_example(spark):
@@ -151,3 +151,10 @@ def test_gram_table_matches_grouped_gram(spark):
         np.testing.assert_allclose(got.xtwz, want[key].xtwz, rtol=1e-12)
         assert got.n == want[key].n
     assert set(rows["_g"]) == set(want)
+
+
+def test_a_value_meets_only_the_ranks_of_its_bucket(spark):
+    freq = value_counts_table(spark.range(1_000), "id")
+    ranks = F.transform(F.sequence(F.lit(0), F.lit(999)), lambda r: F.struct(r.alias("rank")))
+    found = ranked(freq, buckets=10, targets=lambda n: ranks).agg(F.max(F.size("_targets")), F.count("*")).first()
+    assert found[0] < 300 and found[1] == 1_000
