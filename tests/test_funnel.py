@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,12 @@ def test_conversion_plan_prunes_columns_and_pushes_filters(spark, sf0001):
     # Columns no segment or flag needs never leave the Parquet files.
     assert "m_interactions" not in inquiry_scan
     assert "PushedFilters: [IsNotNull(id_listing_anon)" in plan
+
+
+def test_tables_are_compared_as_multisets_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "exceptAll", None)  # would move both tables for each direction
+    one = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "n int, s string")
+    funnel.export_round_trip(one, f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/data")
+    assert funnel._same_rows(one, one.repartition(3))
+    assert not funnel._same_rows(one, one.distinct()) and not funnel._same_rows(one.distinct(), one)
+    assert not funnel._same_rows(one, one.fillna("", ["s"]))
