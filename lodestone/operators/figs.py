@@ -5,19 +5,21 @@ whichever most reduces squared error; a tree's splits are scored on the
 residual left by the other trees (Tan et al. 2022). The rule budget is
 chosen by cross-validation.
 
-All fold models and the final model grow together: every row is expanded
-once per model it trains, and one grouped aggregate per step returns, for
-every model, tree, leaf, feature and threshold bin, the count and residual
-sums. Held-out rows add their error counts to the same aggregate. The
-driver only scans those bin totals to pick each model's best split.
+All fold models and the final model grow together. Rows are kept as packed
+blocks of bins. The driver holds, for every model, leaf and possible cut, the
+count and residual sum of the rows above the cut, and picks each model's best
+split from them. One pass over the blocks per step returns what the last
+splits changed in these totals, and the errors of held-out rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,21 +97,24 @@ def thresholds(df: DataFrame, features: Sequence[str], n: int = N_THRESHOLDS) ->
     return out
 
 
-def _bin(x: Column, thr: list[float]) -> Column:
-    """Number of thresholds below ``x``: x <= thr[j] exactly when bin <= j."""
-    if not thr:
-        return F.lit(0)
-    arr = F.array(*[F.lit(t) for t in thr])
-    return F.size(F.filter(arr, lambda t: t < x))
+def _packed(thr: list[list[float]]):
+    """mapInPandas body: the rows of a batch as one block of bins, labels and folds.
 
+    A value's bin is the number of thresholds below it: x <= thr[j] exactly when bin <= j.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bins = np.column_stack([np.searchsorted(t, batch[f"_x{i}"].to_numpy(float)) for i, t in enumerate(thr)])
+            yield pd.DataFrame({"x": [bins.astype(np.uint8).tobytes()], "y": [batch["_y"].to_numpy(float).tobytes()],
+                                "fold": [batch["_fold"].to_numpy(np.int32).tobytes()]})
+    return run
 
-def _leaf_masks(tree: list[Leaf], bins, thr: list[list[float]]):
-    """Leaf index of every row from its bins (conditions compare bins with threshold ranks)."""
-    import numpy as np
 
-    idx = np.zeros(bins.shape[0], dtype=np.int64)
+def _leaf_masks(tree: list[Leaf], bins: np.ndarray, thr: list[list[float]]) -> np.ndarray:
+    """Leaf index of every row from its bins (conditions compare bins with threshold ranks)."""
+    idx = np.zeros(len(bins), dtype=np.int64)
     for i, leaf in enumerate(tree):
-        mask = np.ones(bins.shape[0], dtype=bool)
+        mask = np.ones(len(bins), dtype=bool)
         for f, cut, left in leaf.conds:
             j = thr[f].index(cut)
             mask &= (bins[:, f] <= j) if left else (bins[:, f] > j)
@@ -117,66 +122,74 @@ def _leaf_masks(tree: list[Leaf], bins, thr: list[list[float]]):
     return idx
 
 
-def _step_stats(models: list[SumOfTrees], thr: list[list[float]], n_feat: int, classify: bool,
+def _open_leaves(model: SumOfTrees, max_trees: int | None) -> list[tuple[int, int]]:
+    """(tree, leaf) of every leaf that may be split; a tree still to be started is one leaf."""
+    leaves = [(t, i) for t, tree in enumerate(model.trees) for i in range(len(tree))]
+    if max_trees is None or len(model.trees) < max_trees:
+        leaves.append((len(model.trees), 0))
+    return leaves
+
+
+class Split(NamedTuple):
+    """A model's last split: the left leaf's row among the open leaves, its tree and place there, and the value before."""
+
+    row: int
+    tree: int
+    leaf: int
+    value: float
+
+
+def _step_stats(models: list[SumOfTrees], splits: list[Split | None], thr: list[list[float]], classify: bool,
                 max_trees: int | None):
-    """mapInPandas body: per-partition split statistics for every model, tree, leaf and bin."""
-    import numpy as np
-    import pandas as pd
-
-    nb = [len(t) + 1 for t in thr]
-
-    def run(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        bins = pdf[[f"_b{i}" for i in range(n_feat)]].to_numpy(dtype=np.int64)
-        y = pdf["_y"].to_numpy(dtype=float)
-        fold = pdf["_fold"].to_numpy()
-        out = []
-        for m, model in enumerate(models):
-            train = np.ones(len(y), dtype=bool) if m == 0 else fold != m
-            leaves = [_leaf_masks(tree, bins, thr) for tree in model.trees]
-            values = [np.array([lf.value for lf in tree])[li] for tree, li in zip(model.trees, leaves)]
-            total = np.sum(values, axis=0) if values else np.zeros(len(y))
-            slots = list(range(len(model.trees)))
-            if max_trees is None or len(model.trees) < max_trees:
-                slots.append(len(model.trees))
-            for t in slots:
-                if t < len(model.trees):
-                    r = y - (total - values[t])
-                    li = leaves[t]
-                    n_leaves = len(model.trees[t])
-                else:
-                    r = y - total
-                    li = np.zeros(len(y), dtype=np.int64)
-                    n_leaves = 1
-                rt, lt, bt = r[train], li[train], bins[train]
-                for f in range(n_feat):
-                    key = lt * nb[f] + bt[:, f]
-                    size = n_leaves * nb[f]
-                    cnt = np.bincount(key, minlength=size)
-                    sm = np.bincount(key, weights=rt, minlength=size)
-                    sq = np.bincount(key, weights=rt * rt, minlength=size)
-                    k = np.nonzero(cnt)[0]
-                    out.append(pd.DataFrame({
-                        "m": m, "t": t, "l": k // nb[f], "f": f, "b": k % nb[f], "n": cnt[k],
-                        "s": sm[k], "ss": sq[k]}))
-            if m > 0:
-                held = fold == m
-                err = (y - total)[held]
-                if classify:
-                    code = (total[held] > 0.5).astype(int) + 2 * y[held].astype(int)
-                else:
-                    code = np.zeros(len(err), dtype=int)
-                for c in np.unique(code):
-                    e = err[code == c]
-                    out.append(pd.DataFrame({"m": [m], "t": [-1], "l": [0], "f": [-1], "b": [int(c)],
-                                             "n": [len(e)], "s": [e.sum()], "ss": [e @ e]}))
-        if out:
-            frame = pd.concat(out, ignore_index=True)
-            yield frame.astype({"m": "int32", "t": "int32", "l": "int32", "f": "int32",
-                                "b": "int32", "n": "int64", "s": "float64", "ss": "float64"})
+    """mapInPandas body: what the last splits change in a task's totals, and its held-out errors.
+
+    Column 0 of the totals stands for all rows of a leaf, column 1 + k for
+    those above cut k. A split changes nothing for rows outside its leaf. The
+    right leaf is left out, because it is the rest of the leaf that was split.
+    Held-out errors have leaf -1.
+    """
+    feature = np.array([f for f, t in enumerate(thr) for _ in t], dtype=np.int64)
+    rank = np.array([j for t in thr for j in range(len(t))], dtype=np.uint8)
+    n_leaves = [len(_open_leaves(model, max_trees)) for model in models]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = [np.zeros((2, n, 1 + len(rank))) for n in n_leaves]
+        errors = np.zeros((len(models), 4, 2))
+        for x, y, fold in (block for batch in batches for block in zip(batch["x"], batch["y"], batch["fold"])):
+            y, fold = np.frombuffer(y), np.frombuffer(fold, np.int32)
+            bins = np.frombuffer(x, np.uint8).reshape(len(y), len(thr))
+            above = np.ones((len(y), 1 + len(rank)))
+            above[:, 1:] = bins[:, feature] > rank
+            for m, (model, split) in enumerate(zip(models, splits)):
+                train = np.ones(len(y), bool) if m == 0 else fold != m
+                leaves = [_leaf_masks(tree, bins, thr) for tree in model.trees]
+                values = [np.array([lf.value for lf in tree])[li] for tree, li in zip(model.trees, leaves)]
+                total = np.sum(values, axis=0) if values else np.zeros(len(y))
+                if split is not None:
+                    at = leaves[split.tree] - split.leaf if leaves else np.zeros(len(y), np.int64)
+                    rows = np.flatnonzero(train & ((at == 0) | (at == 1)))
+                    left, part = (at[rows] == 0).astype(float), above[rows]
+                    own = values[split.tree] if leaves else 0.0
+                    change = np.zeros((n_leaves[m], len(rows)))
+                    first, moved = 0, (split.value - own)[rows] if leaves else 0.0
+                    for k, li in enumerate(leaves):
+                        if k != split.tree:
+                            change[first + li[rows], np.arange(len(rows))] = moved
+                        first += len(model.trees[k])
+                    change[first:] = moved  # the tree still to be started
+                    change[split.row] = left * (y - total + own)[rows]
+                    sums[m][0][split.row] += left @ part
+                    sums[m][1] += change @ part
+                if m > 0:
+                    held = fold == m
+                    code = (total[held] > 0.5) + 2 * y[held].astype(int) if classify else np.zeros(held.sum(), int)
+                    errors[m, :, 0] += np.bincount(code, minlength=4)
+                    errors[m, :, 1] += np.bincount(code, (y - total)[held] ** 2, 4)
+        for m, (n, s) in enumerate(sums):
+            leaf, cut = np.nonzero((n != 0) | (s != 0))
+            yield pd.DataFrame({"m": m, "leaf": leaf, "cut": cut, "n": n[leaf, cut], "s": s[leaf, cut]})
+            code = np.flatnonzero(errors[m, :, 0])
+            yield pd.DataFrame({"m": m, "leaf": -1, "cut": code, "n": errors[m, code, 0], "s": errors[m, code, 1]})
     return run
 
 
@@ -188,80 +201,74 @@ def grow_jointly(df: DataFrame, features: Sequence[str], label: str, max_rules:
     Returns the models and, per fold model, held-out statistics after each
     rule count 0..max_rules (sse and n; tp, fp, fn for classifiers). Rows are
     binned once and kept; every step is one pass over them that returns
-    bin totals only.
+    totals only.
     """
     feats = list(features)
     thr = thresholds(df, feats)
-    data = df.select(*[_bin(F.col(f).cast("double"), thr[i]).alias(f"_b{i}")
-                       for i, f in enumerate(feats)],
-                     F.col(label).cast("double").alias("_y"), F.col(fold_col).alias("_fold"))
-    data = data.persist()
+    columns = df.select(*[F.coalesce(F.col(f).cast("double"), F.lit(float("-inf"))).alias(f"_x{i}")
+                          for i, f in enumerate(feats)],
+                        F.col(label).cast("double").alias("_y"), F.col(fold_col).cast("int").alias("_fold"))
+    data = columns.mapInPandas(_packed(thr), "x binary, y binary, fold binary").persist()
+    cuts = [(f, cut) for f, t in enumerate(thr) for cut in t]
     n_models = folds + 1
     models = [SumOfTrees(feats) for _ in range(n_models)]
     history: list[list[dict]] = [[] for _ in range(n_models)]
-    schema = "m int, t int, l int, f int, b int, n long, s double, ss double"
+    # At first every row is in the one leaf of a tree still to be started.
+    totals = [np.zeros((2, 1, 1 + len(cuts))) for _ in models]
+    splits: list[Split | None] = [Split(0, 0, 0, 0.0) for _ in models]
     for _step in range(max_rules + 1):
-        partial = data.mapInPandas(_step_stats(models, thr, len(feats), classify, max_trees),
-                                   schema=schema)
-        stats = (partial.groupBy("m", "t", "l", "f", "b")
-                        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
-                             F.sum("ss").alias("ss")).collect())
-        by_model: dict[int, list] = {}
-        for row in stats:
-            by_model.setdefault(row["m"], []).append(row)
+        partial = data.mapInPandas(_step_stats(models, splits, thr, classify, max_trees),
+                                   "m int, leaf int, cut int, n double, s double")
+        errors = np.zeros((n_models, 4, 2))
+        for m, leaf, cut, n, s in (partial.groupBy("m", "leaf", "cut")
+                                   .agg(F.sum("n").alias("n"), F.sum("s").alias("s")).collect()):
+            if leaf < 0:
+                errors[m, cut] = n, s
+            else:
+                totals[m][:, leaf, cut] += n, s
+        for model, total, split in zip(models, totals, splits):
+            if split is not None and model.trees:
+                total[:, split.row + 1] -= total[:, split.row]
         for m in range(1, n_models):
-            val = [r for r in by_model.get(m, []) if r["t"] == -1]
-            rec = {"rules": models[m].n_rules, "sse": sum(r["ss"] for r in val),
-                   "n": sum(r["n"] for r in val)}
+            n, sse = errors[m].T
+            rec = {"rules": models[m].n_rules, "sse": float(sse.sum()), "n": int(n.sum())}
             if classify:
-                cnt = {r["b"]: r["n"] for r in val}
-                rec.update(tp=cnt.get(3, 0), fp=cnt.get(1, 0), fn=cnt.get(2, 0))
+                rec.update(tp=int(n[3]), fp=int(n[1]), fn=int(n[2]))
             history[m].append(rec)
         if _step == max_rules:
             break
         for m, model in enumerate(models):
-            _apply_best_split(model, [r for r in by_model.get(m, []) if r["t"] >= 0], thr)
+            leaves = _open_leaves(model, max_trees)
+            splits[m] = split = _apply_best_split(model, *totals[m], cuts, leaves)
+            if split is not None:
+                totals[m] = np.insert(totals[m], split.row, 0.0, axis=1)  # the left leaf, before the right one
+                if len(_open_leaves(model, max_trees)) > totals[m].shape[1]:
+                    totals[m] = np.concatenate([totals[m], totals[m][:, -1:]], axis=1)  # another tree may be started
     data.unpersist()
     return models, history
 
 
-def _apply_best_split(model: SumOfTrees, rows: list, thr: list[list[float]]) -> None:
-    groups: dict[tuple[int, int, int], dict[int, tuple[int, float]]] = {}
-    for r in rows:
-        groups.setdefault((r["t"], r["l"], r["f"]), {})[r["b"]] = (r["n"], r["s"])
-    best = None
-    for (t, leaf, f), cells in groups.items():
-        k = len(thr[f])
-        if k == 0:
-            continue
-        n_b = np.zeros(k + 1)
-        s_b = np.zeros(k + 1)
-        for b, (n, s) in cells.items():
-            n_b[b] += n
-            s_b[b] += s
-        n_tot, s_tot = n_b.sum(), s_b.sum()
-        n_l, s_l = np.cumsum(n_b)[:-1], np.cumsum(s_b)[:-1]
-        n_r, s_r = n_tot - n_l, s_tot - s_l
-        ok = (n_l > 0) & (n_r > 0)
-        if not ok.any():
-            continue
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = np.where(ok, s_l ** 2 / n_l + s_r ** 2 / n_r - s_tot ** 2 / n_tot, -np.inf)
-        j = int(np.argmax(gain))
-        if best is None or gain[j] > best[0]:
-            best = (gain[j], t, leaf, f, j, n_l[j], s_l[j], n_r[j], s_r[j])
-    if best is None or best[0] <= 1e-12:
-        return
-    _, t, leaf, f, j, nl, sl, nr, sr = best
-    cut = thr[f][j]
+def _apply_best_split(model: SumOfTrees, n: np.ndarray, s: np.ndarray, cuts: list[tuple[int, float]],
+                      leaves: list[tuple[int, int]]) -> Split | None:
+    """Split the leaf whose best cut removes most error; equal gains go to the first leaf and cut."""
+    n_r, s_r = n[:, 1:], s[:, 1:]
+    n_l, s_l = n[:, :1] - n_r, s[:, :1] - s_r
+    ok = (n_l > 0) & (n_r > 0)
+    if not ok.any():
+        return None
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(ok, s_l ** 2 / n_l + s_r ** 2 / n_r - s[:, :1] ** 2 / n[:, :1], -np.inf)
+    at = np.unravel_index(np.argmax(gain), gain.shape)
+    if gain[at] <= 1e-12:
+        return None
+    (t, leaf), (f, cut) = leaves[at[0]], cuts[at[1]]
     if t == len(model.trees):
-        model.trees.append([Leaf(((f, cut, True),), sl / nl, int(nl)),
-                            Leaf(((f, cut, False),), sr / nr, int(nr))])
-        return
-    parent = model.trees[t][leaf]
-    left = Leaf(parent.conds + ((f, cut, True),), sl / nl, int(nl))
-    right = Leaf(parent.conds + ((f, cut, False),), sr / nr, int(nr))
-    model.trees[t][leaf:leaf + 1] = [left, right]
+        model.trees.append([Leaf((), 0.0)])
+    before = model.trees[t][leaf]
+    model.trees[t][leaf:leaf + 1] = [
+        Leaf(before.conds + ((f, cut, True),), float(s_l[at] / n_l[at]), int(n_l[at])),
+        Leaf(before.conds + ((f, cut, False),), float(s_r[at] / n_r[at]), int(n_r[at]))]
+    return Split(int(at[0]), t, leaf, before.value)
 
 
 def cv_choose(history: list[list[dict]], budgets: Sequence[int], score: str) -> tuple[int, dict]:
