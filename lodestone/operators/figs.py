@@ -254,11 +254,14 @@ def _apply_best_split(model: SumOfTrees, n: np.ndarray, s: np.ndarray, cuts: lis
     n_r, s_r = n[:, 1:], s[:, 1:]
     n_l, s_l = n[:, :1] - n_r, s[:, :1] - s_r
     ok = (n_l > 0) & (n_r > 0)
+    # Of cuts with no row between them only the lowest counts; rounding would choose among them.
+    same = np.array([f == g for (f, _), (g, _) in zip(cuts, cuts[1:])], dtype=bool)
+    ok[:, 1:] &= ~(same & (n_r[:, 1:] == n_r[:, :-1]))
     if not ok.any():
         return None
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = np.where(ok, s_l ** 2 / n_l + s_r ** 2 / n_r - s[:, :1] ** 2 / n[:, :1], -np.inf)
-    at = np.unravel_index(np.argmax(gain), gain.shape)
+    at = np.unravel_index(np.argmax(gain >= gain.max() * (1 - 1e-9)), gain.shape)
     if gain[at] <= 1e-12:
         return None
     (t, leaf), (f, cut) = leaves[at[0]], cuts[at[1]]

@@ -11,19 +11,19 @@ from lodestone.operators.figs import grow_jointly
 
 
 def _greedy(x, y, rules):
-    """Sum-of-trees growth that scores every cut of every leaf anew; each tree is a list of (rows, value)."""
+    """Sum-of-trees growth that scores every cut of every leaf anew; each tree is a list of (rows, value, cut)."""
     trees = []
     for _ in range(rules):
-        total = sum((np.select([rows for rows, _ in tree], [v for _, v in tree]) for tree in trees), np.zeros(len(y)))
+        total = sum((np.select([leaf[0] for leaf in tree], [leaf[1] for leaf in tree]) for tree in trees), np.zeros(len(y)))
         best = (1e-12,)
-        for t, tree in enumerate([*trees, [(np.ones(len(y), bool), 0.0)]]):
-            rest = y - total + np.select([rows for rows, _ in tree], [v for _, v in tree])
-            for (i, (rows, _)), f in itertools.product(enumerate(tree), range(x.shape[1])):
+        for t, tree in enumerate([*trees, [(np.ones(len(y), bool), 0.0, None)]]):
+            rest = y - total + np.select([leaf[0] for leaf in tree], [leaf[1] for leaf in tree])
+            for (i, (rows, *_)), f in itertools.product(enumerate(tree), range(x.shape[1])):
                 for cut in np.unique(x[rows, f])[:-1]:
                     parts = [rows & (x[:, f] <= cut), rows & (x[:, f] > cut)]
                     gain = sum(rest[p].sum() ** 2 / p.sum() for p in parts) - rest[rows].sum() ** 2 / rows.sum()
                     if gain > best[0] * (1 + 1e-9):
-                        best = gain, t, i, [(p, rest[p].mean()) for p in parts]
+                        best = gain, t, i, [(p, rest[p].mean(), cut) for p in parts]
         _, t, i, leaves = best
         if t == len(trees):
             trees.append([None])
@@ -44,8 +44,9 @@ def test_growth_equals_scoring_every_cut_anew(spark):
     for m, model in enumerate(models):
         known = fold != m
         wanted = _greedy(x[known], y[known], 7)
-        assert [[leaf.n for leaf in tree] for tree in model.trees] == [[r.sum() for r, _ in tree] for tree in wanted]
-        assert np.allclose([leaf.value for tree in model.trees for leaf in tree], [v for tree in wanted for _, v in tree])
+        assert [[leaf.n for leaf in tree] for tree in model.trees] == [[leaf[0].sum() for leaf in tree] for tree in wanted]
+        assert np.allclose([leaf.value for tree in model.trees for leaf in tree], [leaf[1] for tree in wanted for leaf in tree])
+        assert [leaf.conds[-1][1] for tree in model.trees for leaf in tree] == [leaf[2] for tree in wanted for leaf in tree]
         assert all(f < 3 for tree in model.trees for leaf in tree for f, _, _ in leaf.conds)
     scored = rows.withColumn("p", models[1].predict()).where("fold = 1").toPandas()
     assert history[1][7]["n"] == len(scored) and len(history[1]) == 8
